@@ -144,3 +144,4 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("is_json")).select(
         "seq", "trace_b64", "span_id", "operation_name", "service_name", "start_time_text",
         F.col("spanTime").alias("span_time"), "duration_text", "tags", "is_audit")
+

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanaudit.functions import audit_time_text
 from spanaudit.operators import merge, reports
+from spanaudit.operators.publish import audit_documents
 from spanaudit.operators.config import small_side
 from spanaudit.operators.history import audit_history as history_of
 from spanaudit.plans import ingest
@@ -59,17 +59,6 @@ def event_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_traces_by_event_time(ingest.events(spark, data_dir))
 
 
-def audit_documents(records: DataFrame) -> DataFrame:
-    """(key, value) documents of audit records: JSON with nulls kept, UTC millisecond times."""
-    doc = F.struct(
-        "traceID", "status", "productName", "sourceSystem", "targetSystem", "targetState", "productId", "error",
-        audit_time_text("startTimestamp").alias("startTimestamp"),
-        audit_time_text("updateTimestamp").alias("updateTimestamp"),
-    )
-    return records.select(F.col("traceID").alias("key"),
-                          F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
-
-
 def audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit records encoded as JSON documents keyed by trace id."""
     return audit_documents(trace_audit(spark, data_dir))

@@ -400,6 +400,53 @@ UNION ALL
 SELECT a.traceID, 'no_request', NULL, a.status
 FROM audit a WHERE a.productId IS NOT NULL AND a.traceID NOT IN (SELECT traceID FROM r)"""
 
+STREAM_STATUS_COUNTS_SQL = "WITH " + TRACE_AUDIT_CTE + """
+SELECT status, count(*) AS traces FROM audit GROUP BY status"""
+
+STREAM_FAILURE_ALERTS_SQL = "WITH " + SPAN_CLASSIFIED_CTE + """
+SELECT traceID, min(seq) AS first_error_seq, arg_min(spanTime, seq) AS first_error_time,
+       arg_min(targetSystem, seq) AS target_system, arg_min(productId, seq) AS productId
+FROM events WHERE upper(status) = 'ERROR' GROUP BY traceID"""
+
+TARGET_EVENT_RATE_SQL = "WITH " + SPAN_CLASSIFIED_CTE + """
+SELECT lower(targetSystem) AS target_system, time_bucket(INTERVAL 1 MINUTE, spanTime) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, spanTime) + INTERVAL 1 MINUTE AS window_end,
+       count(*) AS events, count(*) FILTER (WHERE upper(status) = 'ERROR') AS errors
+FROM events WHERE targetSystem IS NOT NULL AND spanTime IS NOT NULL GROUP BY 1, 2, 3"""
+
+EVENT_TIME_AUDIT_SQL = "WITH " + SPAN_CLASSIFIED_CTE + """,
+ev AS (SELECT * FROM events WHERE spanTime IS NOT NULL),
+tr AS (
+  SELECT traceID,
+    arg_max(status, (spanTime, seq)) FILTER (WHERE status IS NOT NULL) AS status,
+    arg_min(productName, (spanTime, seq)) FILTER (WHERE productName IS NOT NULL) AS productName,
+    arg_min(sourceSystem, (spanTime, seq)) FILTER (WHERE sourceSystem IS NOT NULL) AS sourceSystem,
+    arg_min(productId, (spanTime, seq)) FILTER (WHERE productId IS NOT NULL) AS productId,
+    first(targetSystem ORDER BY spanTime, seq) AS targetSystem,
+    min(startTimestamp) AS startTimestamp, max(updateTimestamp) AS updateTimestamp
+  FROM ev GROUP BY traceID
+),
+te AS (
+  SELECT traceID, lower(targetSystem) AS lsys, min((spanTime, seq)) AS pos,
+         first(targetSystem ORDER BY spanTime, seq) AS system, last(status ORDER BY spanTime, seq) AS state
+  FROM ev WHERE targetSystem IS NOT NULL GROUP BY 1, 2
+),
+ts AS (SELECT traceID, list({'system': system, 'state': state} ORDER BY pos) AS targetState FROM te GROUP BY 1)
+SELECT tr.traceID, status, productName, sourceSystem, targetSystem,
+       coalesce(ts.targetState, []::STRUCT(system VARCHAR, state VARCHAR)[]) AS targetState,
+       productId, NULL::VARCHAR AS error, startTimestamp, updateTimestamp
+FROM tr LEFT JOIN ts USING (traceID)"""
+
+STREAM_DEDUP_TRACE_AUDIT_SQL = "WITH " + TRACE_AUDIT_CTE.replace(
+    "  FROM classified WHERE is_audit AND reason IS NULL\n)",
+    """  FROM classified WHERE is_audit AND reason IS NULL
+    AND seq = (SELECT min(c2.seq) FROM classified c2
+               WHERE c2.is_audit AND c2.reason IS NULL AND c2.trace_b64 = classified.trace_b64
+                 AND c2.span_id IS NOT DISTINCT FROM classified.span_id
+                 AND (classified.span_id IS NOT NULL OR c2.seq = classified.seq))
+)""") + """
+SELECT * FROM audit"""
+
 # Reference SQL by query name.
 BY_QUERY = {
     "span_ingest": SPAN_INGEST_SQL,
@@ -432,4 +479,12 @@ BY_QUERY = {
     "message_volume": MESSAGE_VOLUME_SQL,
     "delivery_rule_check": DELIVERY_RULE_CHECK_SQL,
     "request_reconciliation": REQUEST_RECONCILIATION_SQL,
+    "event_time_audit": EVENT_TIME_AUDIT_SQL,
+    "stream_trace_audit": TRACE_AUDIT_SQL,
+    "incremental_audit_merge": TRACE_AUDIT_SQL,
+    "stream_dedup_trace_audit": STREAM_DEDUP_TRACE_AUDIT_SQL,
+    "stream_status_counts": STREAM_STATUS_COUNTS_SQL,
+    "stream_failure_alerts": STREAM_FAILURE_ALERTS_SQL,
+    "stream_audit_upsert": AUDIT_INDEX_UPSERT_SQL,
+    "target_event_rate": TARGET_EVENT_RATE_SQL,
 }

@@ -137,10 +137,19 @@ AUDIT_DOCUMENT = T.StructType([
 ])
 
 # Audit event: one audit span with its tags pivoted into record fields.
-AUDIT_EVENT_COLUMNS = [
-    "seq", "traceID", "status", "productName", "sourceSystem", "targetSystem",
-    "productId", "spanTime", "startTimestamp", "updateTimestamp",
-]
+AUDIT_EVENT = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("traceID", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("productName", T.StringType()),
+    T.StructField("sourceSystem", T.StringType()),
+    T.StructField("targetSystem", T.StringType()),
+    T.StructField("productId", T.StringType()),
+    T.StructField("spanTime", T.TimestampType()),
+    T.StructField("startTimestamp", T.TimestampType()),
+    T.StructField("updateTimestamp", T.TimestampType()),
+])
+AUDIT_EVENT_COLUMNS = [f.name for f in AUDIT_EVENT.fields]
 
 # Tag keys that make a span an audit span (matched exactly) and the record
 # field each one fills (matched ignoring case).
