@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spanaudit import schemas
 from spanaudit.functions import parse_span_time, trace_id_hex
+from spanaudit.session import configure
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
@@ -74,18 +75,6 @@ def emit_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
     return df.select(F.inline(F.filter(row, lambda _: F.coalesce(condition, F.lit(False)))))
 
 
-def _tag_value(tags: Column, key: str) -> Column:
-    """vStr of the last tag whose key equals `key` ignoring case (later tags overwrite)."""
-    return F.try_element_at(F.filter(tags, lambda t: F.lower(t["key"]) == F.lit(key)), F.lit(-1))["vStr"]
-
-
-def _has_stage(tags: Column, pred=None) -> Column:
-    def test(t):
-        base = F.lower(t["key"]) == F.lit("stage")
-        return base if pred is None else base & pred(t)
-    return F.coalesce(F.exists(tags, test), F.lit(False))
-
-
 def classify_spans(raw: DataFrame) -> DataFrame:
     """Decode and classify span records.
 
@@ -93,27 +82,45 @@ def classify_spans(raw: DataFrame) -> DataFrame:
     columns and adds: `span` (decoded struct, null when not a JSON object),
     `is_json`, `is_audit`, `reason` (first rejection reason or null), the
     pivoted audit fields and the parsed times.
+
+    Tags are pivoted through one map keyed by the lower-cased tag key; the
+    session's map-key policy LAST_WIN makes a later tag overwrite an earlier
+    one (see `session.configure`). Stage tests use array built-ins, so each
+    tag list is walked by a handful of expressions only.
     """
+    configure(raw.sparkSession)
     keys = list(schemas.AUDIT_TAGS)
     df = _decode(raw)
     span = F.col("_span")
     is_json = F.coalesce(span["ok"], F.lit(False))
     tags = span["tags"]
-    is_audit = is_json & F.coalesce(F.exists(tags, lambda t: t["key"].isin(keys)), F.lit(False))
+    lowered = F.filter(
+        F.transform(tags, lambda t: F.struct(F.lower(t["key"]).alias("k"), t["vStr"].alias("v"))),
+        lambda t: t["k"].isNotNull(),
+    )
+    pivot = F.map_from_entries(lowered)
+    stages_expr = F.transform(F.filter(lowered, lambda t: t["k"] == F.lit("stage")), lambda t: t["v"])
+    staged = df.select(*raw.columns, "_span", pivot.alias("_tags"), stages_expr.alias("_stages"),
+                       F.transform(tags, lambda t: t["key"]).alias("_keys"))
+    stages = F.col("_stages")
+    lower_stages = F.transform(stages, lambda v: F.lower(v))
+    is_audit = is_json & F.coalesce(F.arrays_overlap(F.col("_keys"), F.array(*[F.lit(k) for k in keys])), F.lit(False))
     span_time = parse_span_time(span["start_time_text"])
     trace_id = trace_id_hex(span["trace_b64"])
-    has_stage = _has_stage(tags)
+    n_stages = F.coalesce(F.size(stages), F.lit(0))
+    has_stage = n_stages > 0
+    null_stage = n_stages > F.size(F.array_compact(stages))
+    starts = F.coalesce(F.array_contains(lower_stages, F.lit("start")), F.lit(False))
+    updates = F.coalesce(F.size(F.array_compact(F.array_remove(lower_stages, F.lit("start")))) > 0, F.lit(False))
     reason = (
         F.when(~is_json, F.lit(REASON_BAD_JSON))
         .when(~is_audit, F.lit(None))
         .when(trace_id.isNull(), F.lit(REASON_BAD_TRACE_ID))
-        .when(_has_stage(tags, lambda t: t["vStr"].isNull()), F.lit(REASON_NULL_STAGE))
+        .when(null_stage, F.lit(REASON_NULL_STAGE))
         .when(has_stage & span_time.isNull(), F.lit(REASON_BAD_TIME))
     )
-    starts = _has_stage(tags, lambda t: F.lower(t["vStr"]) == F.lit("start"))
-    updates = _has_stage(tags, lambda t: F.lower(t["vStr"]) != F.lit("start"))
-    fields = [_tag_value(tags, key).alias(col) for key, col in schemas.AUDIT_TAGS.items()]
-    return df.select(
+    fields = [F.col("_tags")[key].alias(col) for key, col in schemas.AUDIT_TAGS.items()]
+    return staged.select(
         *[c for c in raw.columns],
         F.when(is_json, span).alias("span"),
         is_json.alias("is_json"),

@@ -80,9 +80,21 @@ def ingest_frame(raw: DataFrame, fail_fast: bool = False) -> tuple[DataFrame, Ob
     return rows, all_rows, stages
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core.
+
+    Decoding JSON is the costliest step; an input read as fewer partitions
+    than the cluster has cores (a small topic, one big row group) is
+    redistributed first. Inputs at scale already have many more partitions,
+    so they are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def write_span_table(raw: DataFrame, out_dir: str, fail_fast: bool = False) -> IngestResult:
     """Run the ingestion pass over `raw` and write the span table to `out_dir`."""
-    rows, all_rows, stages = ingest_frame(raw, fail_fast)
+    rows, all_rows, stages = ingest_frame(spread(raw), fail_fast)
     rows.write.mode("overwrite").partitionBy("kind").parquet(out_dir)
     metrics = {**all_rows.get, **stages.get}
     return IngestResult(out_dir, {k: int(metrics.get(k) or 0) for k in METRICS})

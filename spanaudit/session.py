@@ -10,7 +10,18 @@ from pyspark.sql import SparkSession
 
 def use_utc(spark: SparkSession) -> None:
     """All audit times are UTC; make the session read and print them so."""
+    configure(spark)
+
+
+def configure(spark: SparkSession) -> None:
+    """Session settings the jobs rely on.
+
+    Times are read and printed as UTC. Repeated keys in a map built from a
+    list (tags, JSON bodies) keep the last value, as a later tag or key
+    overwrites an earlier one.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
