@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanaudit.operators import merge, messages
+from spanaudit.operators import failure_model, merge, messages
 from spanaudit.operators.spans import audit_events
 from spanaudit.plans import span_jobs
 from spanaudit.session import use_utc
@@ -110,3 +110,12 @@ def message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.col("accepted")).alias("rejected"),
         F.count_distinct(F.when(F.col("accepted"), F.col("product_id"))).alias("products"),
     )
+
+
+def delivery_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out deliveries scored by a failure model trained on traced outcomes."""
+    requests, adapters, targets = _inputs(spark, data_dir)
+    flag_names = sorted(r.fail_flag for r in targets.select("fail_flag").distinct().collect())
+    rows = failure_model.training_rows(messages.deliveries(requests, adapters, targets),
+                                       span_jobs.trace_audit(spark, data_dir), flag_names)
+    return failure_model.fit_and_score(rows)
