@@ -12,7 +12,7 @@ Training is Spark ML's distributed logistic regression.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -42,8 +42,12 @@ def training_rows(deliveries: DataFrame, records: DataFrame, flag_names: list[st
     )
 
 
-def fit_and_score(rows: DataFrame) -> DataFrame:
-    """Train on the training split; score the held-out split."""
+def fit_and_score(rows: DataFrame, model_path: str) -> DataFrame:
+    """Train on the training split, store the model at `model_path`, score the held-out split.
+
+    Scoring uses the stored model as loaded back, which is how later jobs
+    reuse it (and carries no training summary into the tasks).
+    """
     stages = [
         StringIndexer(inputCols=["target_system", "source_system"], outputCols=["t_idx", "s_idx"],
                       handleInvalid="keep"),
@@ -51,8 +55,8 @@ def fit_and_score(rows: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["t_vec", "s_vec", "own_flag", "flags_set", "body_size"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(rows.where(~F.col("held_out")))
-    scored = model.transform(rows.where(F.col("held_out")))
+    Pipeline(stages=stages).fit(rows.where(~F.col("held_out"))).write().overwrite().save(model_path)
+    scored = PipelineModel.load(model_path).transform(rows.where(F.col("held_out")))
     return scored.select(
         "request_id", "target_id", "target_system",
         F.col("label").cast("int").alias("failed"),

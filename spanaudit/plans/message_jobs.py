@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spanaudit.operators import failure_model, merge, messages
 from spanaudit.operators.spans import audit_events
 from spanaudit.plans import span_jobs
-from spanaudit.session import use_utc
+from spanaudit.session import new_work_dir, use_utc
 from spanaudit.sources import read_table
 
 
@@ -118,4 +118,4 @@ def delivery_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     flag_names = sorted(r.fail_flag for r in targets.select("fail_flag").distinct().collect())
     rows = failure_model.training_rows(messages.deliveries(requests, adapters, targets),
                                        span_jobs.trace_audit(spark, data_dir), flag_names)
-    return failure_model.fit_and_score(rows)
+    return failure_model.fit_and_score(rows, new_work_dir(spark, "failure-model"))
