@@ -119,3 +119,29 @@ def delivery_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = failure_model.training_rows(messages.deliveries(requests, adapters, targets),
                                        span_jobs.trace_audit(spark, data_dir), flag_names)
     return failure_model.fit_and_score(rows, new_work_dir(spark, "failure-model"))
+
+
+def message_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published messages as a target consumes them: body decoded to a map of top-level keys."""
+    requests, adapters, _ = _inputs(spark, data_dir)
+    return messages.publish_messages(requests, adapters).select(
+        "request_id", "topic", "product_id", F.from_json("value", "map<string,string>").alias("body"))
+
+
+def target_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published message paired with every target consuming its topic (before classification)."""
+    requests, adapters, targets = _inputs(spark, data_dir)
+    return messages.deliveries(requests, adapters, targets).select(
+        "request_id", "target_id", "target_system", "traceID", "fail_flag")
+
+
+def span_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of all reporting services in one topic: tracer-collected spans plus the spans of the message flow.
+
+    Rows keep their duplicates; `origin` says which stream a row came from and
+    the generated spans are numbered after the collected ones so seq stays unique.
+    """
+    collected = read_table(spark, data_dir, "span_log").select("seq", "value", F.lit("collector").alias("origin"))
+    top = collected.agg(F.max("seq")).first()[0] or 0
+    generated = request_spans(spark, data_dir).select((F.col("seq") + F.lit(top + 1)).alias("seq"), "value", "origin")
+    return collected.unionByName(generated)

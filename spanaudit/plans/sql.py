@@ -370,6 +370,9 @@ SELECT request_id, target_id, target_system, traceID, outcome, outcome = 'END' A
        CASE WHEN outcome = 'ERROR' THEN 'flag ' || fail_flag END AS reason
 FROM deliveries"""
 
+TARGET_FANOUT_SQL = "WITH " + REQUESTS_CTE + """
+SELECT request_id, target_id, target_system, traceID, fail_flag FROM deliveries"""
+
 MESSAGE_FILTER_OUT_SQL = "WITH " + REQUESTS_CTE + """
 SELECT request_id, target_id, filtered, outcome FROM deliveries"""
 
@@ -475,6 +478,7 @@ BY_QUERY = {
     "message_ingest": MESSAGE_INGEST_SQL,
     "sink_delivery": SINK_DELIVERY_SQL,
     "message_filter_out": MESSAGE_FILTER_OUT_SQL,
+    "target_fanout": TARGET_FANOUT_SQL,
     "message_publish": MESSAGE_PUBLISH_SQL,
     "message_volume": MESSAGE_VOLUME_SQL,
     "delivery_rule_check": DELIVERY_RULE_CHECK_SQL,

@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanaudit.operators.merge import fold_events, state_to_records
 from spanaudit.operators.publish import audit_documents
-from spanaudit.operators.spans import classify_spans, emit_where
+from spanaudit.operators.spans import classify_spans
+from spanaudit.plans.ingest import spread
 from spanaudit.schemas import AUDIT_EVENT_COLUMNS
 from spanaudit.sources import read_stream
 from spanaudit.streaming import delta_log
@@ -40,15 +41,21 @@ from spanaudit.streaming.state import AuditStreamPaths, previous_state
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: AuditStreamPaths,
                   dedupe_spans: bool = False) -> None:
     """Fold one micro-batch of span records into the stored audit state."""
-    classified = classify_spans(batch).persist()
+    c = classify_spans(spread(batch))
+    # Only the columns later steps need are kept (the decoded span is not),
+    # and kept once: the filters below then read the cached rows instead of
+    # decoding the JSON again.
+    classified = c.select(
+        "seq", "reason", "is_audit", *AUDIT_EVENT_COLUMNS[1:],
+        F.col("span.trace_b64").alias("trace_b64"), F.col("span.span_id").alias("span_id"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    ).persist()
     try:
-        rejects = emit_where(classified, F.col("reason").isNotNull(),
-                             [F.col("seq"), F.col("value"), F.col("reason")]).dropDuplicates(["seq"])
+        rejects = classified.where(F.col("reason").isNotNull()).select("seq", "value", "reason").dropDuplicates(["seq"])
         delta_log.write_batch(rejects, paths.rejects, batch_id)
 
-        cols = [F.col(c) for c in AUDIT_EVENT_COLUMNS] + [F.col("span.trace_b64").alias("trace_b64"),
-                                                          F.col("span.span_id").alias("span_id")]
-        events = emit_where(classified, F.col("is_audit") & F.col("reason").isNull(), cols)
+        events = classified.where(F.col("is_audit") & F.col("reason").isNull()).select(
+            *AUDIT_EVENT_COLUMNS, "trace_b64", "span_id")
         if dedupe_spans:
             new_state = fold_deduplicated(spark, events, batch_id, paths)
         else:
