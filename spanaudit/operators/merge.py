@@ -127,20 +127,25 @@ def state_to_records(state: DataFrame) -> DataFrame:
     )
 
 
-def fold_events(events: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def fold_events(events: DataFrame, state: DataFrame | None = None, state_is_touched: bool = False) -> DataFrame:
     """Fold audit events into a merge state (None = empty state).
 
     Only traces touched by `events` are recomputed; the others pass through.
-    Replaying events already folded leaves the state unchanged.
+    With `state_is_touched`, the caller passes only the state rows of traces
+    the events touch and gets back only their new rows. Replaying events
+    already folded leaves the state unchanged.
     """
     if state is None:
         partials = combine_partials(event_partials(events))
         rows = _drop_first_events(event_entries(events), partials)
         return _state(partials, _collect_entries(combine_entries(rows)))
 
-    touched_ids = events.select("traceID").distinct()
-    old = state.join(touched_ids, "traceID", "left_semi")
-    kept = state.join(touched_ids, "traceID", "left_anti")
+    if state_is_touched:
+        old, kept = state, None
+    else:
+        touched_ids = events.select("traceID").distinct()
+        old = state.join(touched_ids, "traceID", "left_semi")
+        kept = state.join(touched_ids, "traceID", "left_anti")
     partials = combine_partials(event_partials(events).unionByName(old.select(*PARTIAL_COLUMNS)))
     # A late event with a smaller seq can replace the first event; the old
     # first event then counts as an ordinary target event.
@@ -158,7 +163,8 @@ def fold_events(events: DataFrame, state: DataFrame | None = None) -> DataFrame:
     new_rows = _drop_first_events(event_entries(events).unionByName(dethroned), partials)
     old_rows = old.select("traceID", F.inline("entries")).select(*ENTRY_COLUMNS)
     entries = combine_entries(new_rows.unionByName(old_rows))
-    return _state(partials, _collect_entries(entries)).unionByName(kept.select(*STATE_COLUMNS))
+    folded = _state(partials, _collect_entries(entries))
+    return folded if kept is None else folded.unionByName(kept.select(*STATE_COLUMNS))
 
 
 def merge_traces(events: DataFrame) -> DataFrame:

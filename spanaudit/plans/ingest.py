@@ -1,7 +1,7 @@
 """Span ingestion: decode the span topic once and write the span table.
 
-One pass reads span_log, decodes and classifies every record, keeps one row
-per `seq` (redelivered copies share it) and writes a single table
+One pass reads span_log, keeps one row per `seq` (redelivered copies share
+it), decodes and classifies every record and writes a single table
 partitioned by `kind`:
 
     kind=event   audit events (the audit event table)
@@ -45,7 +45,10 @@ class IngestResult:
 def ingest_frame(raw: DataFrame, fail_fast: bool = False) -> tuple[DataFrame, Observation, Observation]:
     """The span table rows of `raw` plus the observations that count them."""
     all_rows = Observation("span_records")
-    raw = raw.observe(all_rows, F.count(F.lit(1)).alias("records"))
+    # Copies of a record share its seq. Removing them first is the pass's
+    # only shuffle, and it also spreads the JSON decoding over all shuffle
+    # partitions however the input files are split.
+    raw = raw.observe(all_rows, F.count(F.lit(1)).alias("records")).dropDuplicates(["seq"])
     c = classify_spans(raw)
     if fail_fast:
         c = fail_on_reject(c)
@@ -68,7 +71,7 @@ def ingest_frame(raw: DataFrame, fail_fast: bool = False) -> tuple[DataFrame, Ob
         F.xxhash64("value").alias("value_hash"),
         F.hash("value").alias("value_hash2"),
         *[F.col(n) for n in schemas.AUDIT_EVENT_COLUMNS if n != "seq"],
-    ).dropDuplicates(["seq"])
+    )
     stages = Observation("span_stages")
     rows = rows.observe(
         stages,
@@ -80,21 +83,9 @@ def ingest_frame(raw: DataFrame, fail_fast: bool = False) -> tuple[DataFrame, Ob
     return rows, all_rows, stages
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core.
-
-    Decoding JSON is the costliest step; an input read as fewer partitions
-    than the cluster has cores (a small topic, one big row group) is
-    redistributed first. Inputs at scale already have many more partitions,
-    so they are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def write_span_table(raw: DataFrame, out_dir: str, fail_fast: bool = False) -> IngestResult:
     """Run the ingestion pass over `raw` and write the span table to `out_dir`."""
-    rows, all_rows, stages = ingest_frame(spread(raw), fail_fast)
+    rows, all_rows, stages = ingest_frame(raw, fail_fast)
     rows.write.mode("overwrite").partitionBy("kind").parquet(out_dir)
     metrics = {**all_rows.get, **stages.get}
     return IngestResult(out_dir, {k: int(metrics.get(k) or 0) for k in METRICS})

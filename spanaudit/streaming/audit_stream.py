@@ -30,7 +30,6 @@ from pyspark.sql.streaming import StreamingQuery
 from spanaudit.operators.merge import fold_events, state_to_records
 from spanaudit.operators.publish import audit_documents
 from spanaudit.operators.spans import classify_spans
-from spanaudit.plans.ingest import spread
 from spanaudit.schemas import AUDIT_EVENT_COLUMNS
 from spanaudit.sources import read_stream
 from spanaudit.streaming import delta_log
@@ -41,42 +40,42 @@ from spanaudit.streaming.state import AuditStreamPaths, previous_state
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: AuditStreamPaths,
                   dedupe_spans: bool = False) -> None:
     """Fold one micro-batch of span records into the stored audit state."""
-    c = classify_spans(spread(batch))
-    # Only the columns later steps need are kept (the decoded span is not),
-    # and kept once: the filters below then read the cached rows instead of
-    # decoding the JSON again.
-    classified = c.select(
+    # Copies of a record within the batch are removed first; that shuffle also
+    # spreads the decoding over all partitions. The batch's decoded rows are
+    # written once (only the columns later steps need) and read back, so the
+    # JSON is parsed once and later steps start from a stored table.
+    c = classify_spans(batch.dropDuplicates(["seq"]))
+    narrow = c.select(
         "seq", "reason", "is_audit", *AUDIT_EVENT_COLUMNS[1:],
         F.col("span.trace_b64").alias("trace_b64"), F.col("span.span_id").alias("span_id"),
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-    ).persist()
-    try:
-        rejects = classified.where(F.col("reason").isNotNull()).select("seq", "value", "reason").dropDuplicates(["seq"])
-        delta_log.write_batch(rejects, paths.rejects, batch_id)
-
-        events = classified.where(F.col("is_audit") & F.col("reason").isNull()).select(
-            *AUDIT_EVENT_COLUMNS, "trace_b64", "span_id")
-        if dedupe_spans:
-            new_state = fold_deduplicated(spark, events, batch_id, paths)
-        else:
-            touched = events.select("traceID").distinct()
-            prev = previous_state(spark, paths, batch_id, touched)
-            new_state = fold_events(events.select(*AUDIT_EVENT_COLUMNS), prev)
-        delta_log.write_batch(new_state, paths.state, batch_id)
-
-        errors = (
-            events.where(F.upper("status") == F.lit("ERROR"))
-            .groupBy("traceID")
-            .agg(F.min_by(F.struct(F.col("seq").alias("first_error_seq"), F.col("spanTime").alias("first_error_time"),
-                                   F.col("targetSystem").alias("target_system"), "productId"), "seq").alias("a"))
-            .select("traceID", "a.*")
-        )
-        earlier = all_alerts(spark, paths, before=batch_id).select("traceID", F.col("first_error_seq").alias("_prev"))
-        new_alerts = (errors.join(earlier, "traceID", "left")
-                      .where(F.col("_prev").isNull() | (F.col("first_error_seq") < F.col("_prev"))).drop("_prev"))
-        delta_log.write_batch(new_alerts, paths.alerts, batch_id)
-    finally:
-        classified.unpersist()
+    )
+    delta_log.write_batch(narrow, paths.spans, batch_id)
+    classified = spark.read.parquet(delta_log.batch_path(paths.spans, batch_id))
+    rejects = classified.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
+    delta_log.write_batch(rejects, paths.rejects, batch_id)
+
+    events = classified.where(F.col("is_audit") & F.col("reason").isNull()).select(
+        *AUDIT_EVENT_COLUMNS, "trace_b64", "span_id")
+    if dedupe_spans:
+        new_state = fold_deduplicated(spark, events, batch_id, paths)
+    else:
+        touched = events.select("traceID").distinct()
+        prev = previous_state(spark, paths, batch_id, touched)
+        new_state = fold_events(events.select(*AUDIT_EVENT_COLUMNS), prev, state_is_touched=True)
+    delta_log.write_batch(new_state, paths.state, batch_id)
+
+    errors = (
+        events.where(F.upper("status") == F.lit("ERROR"))
+        .groupBy("traceID")
+        .agg(F.min_by(F.struct(F.col("seq").alias("first_error_seq"), F.col("spanTime").alias("first_error_time"),
+                               F.col("targetSystem").alias("target_system"), "productId"), "seq").alias("a"))
+        .select("traceID", "a.*")
+    )
+    earlier = all_alerts(spark, paths, before=batch_id).select("traceID", F.col("first_error_seq").alias("_prev"))
+    new_alerts = (errors.join(earlier, "traceID", "left")
+                  .where(F.col("_prev").isNull() | (F.col("first_error_seq") < F.col("_prev"))).drop("_prev"))
+    delta_log.write_batch(new_alerts, paths.alerts, batch_id)
 
     state = spark.read.parquet(delta_log.batch_path(paths.state, batch_id))
     records = state_to_records(state)

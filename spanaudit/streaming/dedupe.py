@@ -52,7 +52,7 @@ def fold_deduplicated(spark: SparkSession, events: DataFrame, batch_id: int, pat
     redo = earlier.select("traceID").distinct()
     normal = fresh.join(redo, "traceID", "left_anti").select(*AUDIT_EVENT_COLUMNS)
     prev = previous_state(spark, paths, batch_id, normal.select("traceID").distinct())
-    folded = fold_events(normal, prev)
+    folded = fold_events(normal, prev, state_is_touched=True)
 
     all_kept = _kept(delta_log.read_log(spark, paths.seen, _seen_schema(keyed.schema), batch_id + 1))
     rebuilt = fold_events(all_kept.join(redo, "traceID", "left_semi").select(*AUDIT_EVENT_COLUMNS))

@@ -21,7 +21,7 @@ class AuditStreamPaths:
         return f"{self.root}/checkpoint"
 
     def __getattr__(self, name):
-        if name in ("state", "changelog", "audit_topic", "rejects", "status", "alerts", "seen"):
+        if name in ("spans", "state", "changelog", "audit_topic", "rejects", "status", "alerts", "seen"):
             return f"{self.root}/{name}"
         raise AttributeError(name)
 
