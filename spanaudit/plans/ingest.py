@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spanaudit import schemas
+from spanaudit.operators.merge import merge_traces
 from spanaudit.operators.spans import classify_spans, fail_on_reject
 from spanaudit.session import new_work_dir, use_utc
 from spanaudit.sources import read_table, table_path
@@ -148,3 +149,20 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "trace_b64", "span_id", "operation_name", "service_name", "start_time_text",
         F.col("spanTime").alias("span_time"), "duration_text", "tags", "is_audit")
 
+
+
+_audits: dict[tuple, str] = {}
+
+
+def audit_table(spark: SparkSession, data_dir: str) -> str:
+    """Path of the current audit table of `data_dir`, merged and written on first use."""
+    key = _source_key(spark, data_dir)
+    with _lock:
+        path = _audits.get(key)
+        if path is not None and _exists(spark, path):
+            return path
+    path = new_work_dir(spark, "audit")
+    merge_traces(events(spark, data_dir)).write.mode("overwrite").parquet(path)
+    with _lock:
+        _audits[key] = path
+    return path

@@ -45,8 +45,13 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One audit record per trace, merged in arrival order."""
-    return merge.merge_traces(ingest.events(spark, data_dir))
+    """One audit record per trace, merged in arrival order.
+
+    The merge runs once per application over the audit event table and
+    writes the current audit table; this and every report over records read
+    that table.
+    """
+    return spark.read.parquet(ingest.audit_table(spark, data_dir))
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:

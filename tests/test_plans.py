@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from spanaudit.plans import span_jobs, stream_jobs
+from spanaudit.operators.merge import merge_traces
+from spanaudit.plans import ingest, span_jobs, stream_jobs
 from tests.compare import diff, spark_rows
 from tests.conftest import scale_dir
 
@@ -11,11 +12,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_flagship_plan_is_native_and_pushes_down(spark):
-    plan = _plan(span_jobs.trace_audit(spark, scale_dir("sf0.01")))
+def test_merge_plan_is_native_and_pushes_down(spark):
+    events = ingest.events(spark, scale_dir("sf0.01"))
+    plan = _plan(merge_traces(events))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "from_json" not in plan  # reads the decoded event table, never the JSON again
-    assert "kind" in plan  # partition filter on the span table
+    assert "PartitionFilters: [isnotnull(kind" in plan  # only the event partition is read
+    assert "value" not in plan.split("ReadSchema")[1].split("\n")[0]  # span text is not read
+
+
+def test_audit_table_is_written_once(spark):
+    d = scale_dir("sf0.01")
+    first = ingest.audit_table(spark, d)
+    assert ingest.audit_table(spark, d) == first
+    assert span_jobs.trace_audit(spark, d).count() == spark.read.parquet(first).count()
 
 
 def test_incremental_merge_does_not_depend_on_batch_size(spark):
