@@ -20,6 +20,9 @@ spans AS (
   SELECT *,
     CASE WHEN is_json THEN json_extract_string(value, '$.traceId') END AS trace_b64,
     CASE WHEN is_json THEN json_extract_string(value, '$.spanId') END AS span_id,
+    CASE WHEN is_json THEN json_extract_string(value, '$.operationName') END AS operation_name,
+    CASE WHEN is_json THEN json_extract_string(value, '$.duration') END AS duration_text,
+    CASE WHEN is_json THEN json_extract_string(value, '$.process.serviceName') END AS service_name,
     CASE WHEN is_json THEN json_extract_string(value, '$.startTime') END AS start_text,
     CASE WHEN is_json AND json_type(value, '$.tags') = 'ARRAY' THEN
       list_transform(json_extract(value, '$.tags[*]'),
@@ -450,6 +453,87 @@ STREAM_DEDUP_TRACE_AUDIT_SQL = "WITH " + TRACE_AUDIT_CTE.replace(
 )""") + """
 SELECT * FROM audit"""
 
+SPAN_DECODE_SQL = "WITH " + SPAN_CLASSIFIED_CTE + """
+SELECT seq, trace_b64, span_id, operation_name, service_name, start_text AS start_time_text, spanTime AS span_time,
+       duration_text, tags, is_audit
+FROM classified WHERE is_json"""
+
+INGEST_METRICS_SQL = "WITH " + SPAN_CLASSIFIED_CTE + """
+SELECT 'records' AS metric, (SELECT count(*) FROM span_log) AS value
+UNION ALL SELECT 'distinct_records', count(*) FROM classified
+UNION ALL SELECT 'bad_json', count(*) FILTER (WHERE reason = 'bad_json') FROM classified
+UNION ALL SELECT 'bad_trace_id', count(*) FILTER (WHERE reason = 'bad_trace_id') FROM classified
+UNION ALL SELECT 'null_stage', count(*) FILTER (WHERE reason = 'null_stage') FROM classified
+UNION ALL SELECT 'bad_time', count(*) FILTER (WHERE reason = 'bad_time') FROM classified
+UNION ALL SELECT 'non_audit', count(*) FILTER (WHERE is_json AND NOT is_audit) FROM classified
+UNION ALL SELECT 'audit_events', count(*) FROM events
+UNION ALL SELECT 'traces', count(DISTINCT traceID) FROM events"""
+
+IN_FLIGHT_MESSAGES_SQL = "WITH " + SPAN_CLASSIFIED_CTE + """,
+cutoff AS (SELECT max(arrival_ts) AS t FROM span_log),
+per AS (
+  SELECT traceID, min(spanTime) FILTER (WHERE lower(status) = 'start') AS started_at,
+         count(*) FILTER (WHERE lower(status) = 'start') AS starts, count(targetSystem) AS targets,
+         arg_min(productId, seq) FILTER (WHERE productId IS NOT NULL) AS productId,
+         arg_min(sourceSystem, seq) FILTER (WHERE sourceSystem IS NOT NULL) AS sourceSystem
+  FROM events GROUP BY traceID
+)
+SELECT traceID, productId, sourceSystem, started_at, (epoch_us(cutoff.t) - epoch_us(started_at)) / 1e6 AS age_seconds
+FROM per, cutoff
+WHERE starts > 0 AND targets = 0 AND (epoch_us(cutoff.t) - epoch_us(started_at)) / 1e6 >= 900"""
+
+PENDING_DELIVERIES_SQL = "WITH " + CURRENT_DOCS_CTE + r""",
+expected AS (
+  SELECT a.product_name, a.source_system, lower(t.target_system) AS lsys, min(t.target_system) AS target_system
+  FROM source_adapters a JOIN delivery_targets t ON t.topic = a.topic GROUP BY 1, 2, 3
+)
+SELECT d.traceID, e.target_system, d.sourceSystem, d.productName, d.status, d.startTimestamp
+FROM docs d JOIN expected e ON e.product_name = d.productName AND e.source_system = d.sourceSystem
+WHERE NOT coalesce(list_contains(list_transform(d.targetState, lambda x: lower(x.system)), e.lsys), false)
+  AND coalesce(lower(d.targetSystem) <> e.lsys, true)"""
+
+SOURCE_START_SPANS_SQL = "WITH " + REQUESTS_CTE + """
+SELECT request_id, lower(trace_id) AS traceID,
+       [{'key': 'product-name', 'vStr': product_name}, {'key': 'source-system', 'vStr': source_system},
+        {'key': 'product-id', 'vStr': product_id}, {'key': 'stage', 'vStr': 'START'}] AS tags,
+       date_trunc('millisecond', received_at) AS startTime
+FROM accepted WHERE trace_id IS NOT NULL"""
+
+AUDIT_PUBLISH_SQL = "WITH " + TRACE_AUDIT_CTE + """
+SELECT traceID AS key,
+       to_json({'traceID': traceID, 'status': status, 'productName': productName, 'sourceSystem': sourceSystem,
+                'targetSystem': targetSystem, 'targetState': targetState, 'productId': productId, 'error': error,
+                'startTimestamp': strftime(startTimestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g+0000'),
+                'updateTimestamp': strftime(updateTimestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g+0000')})::VARCHAR AS value
+FROM audit"""
+
+AUDIT_HISTORY_SQL = "WITH " + TRACE_AUDIT_CTE + """,
+prefix AS (
+  SELECT r.seq AS at_seq, e.*
+  FROM events r JOIN events e ON e.traceID = r.traceID AND e.seq <= r.seq
+),
+scal AS (
+  SELECT at_seq, any_value(traceID) AS traceID,
+    arg_max(status, seq) FILTER (WHERE status IS NOT NULL) AS status,
+    arg_min(productName, seq) FILTER (WHERE productName IS NOT NULL) AS productName,
+    arg_min(sourceSystem, seq) FILTER (WHERE sourceSystem IS NOT NULL) AS sourceSystem,
+    arg_min(productId, seq) FILTER (WHERE productId IS NOT NULL) AS productId,
+    first(targetSystem ORDER BY seq) AS targetSystem, first(startTimestamp ORDER BY seq) AS startTimestamp,
+    max(updateTimestamp) AS updateTimestamp
+  FROM prefix GROUP BY at_seq
+),
+ent AS (
+  SELECT p.at_seq, lower(p.targetSystem) AS lsys, min(p.seq) AS pos,
+         first(p.targetSystem ORDER BY p.seq) AS system, last(p.status ORDER BY p.seq) AS state
+  FROM prefix p JOIN tr ON tr.traceID = p.traceID
+  WHERE p.targetSystem IS NOT NULL AND p.seq <> tr.first_seq GROUP BY 1, 2
+),
+lists AS (SELECT at_seq, list({'system': system, 'state': state} ORDER BY pos) AS targetState FROM ent GROUP BY 1)
+SELECT s.at_seq AS seq, s.traceID, s.status, s.productName, s.sourceSystem, s.targetSystem,
+       coalesce(l.targetState, []::STRUCT(system VARCHAR, state VARCHAR)[]) AS targetState,
+       s.productId, NULL::VARCHAR AS error, s.startTimestamp, s.updateTimestamp
+FROM scal s LEFT JOIN lists l USING (at_seq)"""
+
 # Reference SQL by query name.
 BY_QUERY = {
     "span_ingest": SPAN_INGEST_SQL,
@@ -491,4 +575,11 @@ BY_QUERY = {
     "stream_failure_alerts": STREAM_FAILURE_ALERTS_SQL,
     "stream_audit_upsert": AUDIT_INDEX_UPSERT_SQL,
     "target_event_rate": TARGET_EVENT_RATE_SQL,
+    "span_decode": SPAN_DECODE_SQL,
+    "ingest_metrics": INGEST_METRICS_SQL,
+    "in_flight_messages": IN_FLIGHT_MESSAGES_SQL,
+    "pending_deliveries": PENDING_DELIVERIES_SQL,
+    "source_start_spans": SOURCE_START_SPANS_SQL,
+    "audit_publish": AUDIT_PUBLISH_SQL,
+    "audit_history": AUDIT_HISTORY_SQL,
 }
