@@ -3,6 +3,7 @@
 `start_audit_stream` reads the span topic as a stream and, in `foreachBatch`,
 folds each micro-batch into the merge state of `operators.merge`:
 
+  spans/       the batch's decoded span rows (columns later steps need)
   state/       merge-state rows of the traces a batch touched (delta log);
                a trace's current state is its row from the greatest batch
   changelog/   the full audit record of every touched trace, per batch

@@ -14,16 +14,45 @@ from spanaudit.streaming import delta_log
 
 @dataclass(frozen=True)
 class AuditStreamPaths:
+    """Folders of one streaming audit under its root (see `audit_stream`)."""
+
     root: str
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def __getattr__(self, name):
-        if name in ("spans", "state", "changelog", "audit_topic", "rejects", "status", "alerts", "seen"):
-            return f"{self.root}/{name}"
-        raise AttributeError(name)
+    @property
+    def spans(self) -> str:
+        return f"{self.root}/spans"
+
+    @property
+    def state(self) -> str:
+        return f"{self.root}/state"
+
+    @property
+    def changelog(self) -> str:
+        return f"{self.root}/changelog"
+
+    @property
+    def audit_topic(self) -> str:
+        return f"{self.root}/audit_topic"
+
+    @property
+    def rejects(self) -> str:
+        return f"{self.root}/rejects"
+
+    @property
+    def status(self) -> str:
+        return f"{self.root}/status"
+
+    @property
+    def alerts(self) -> str:
+        return f"{self.root}/alerts"
+
+    @property
+    def seen(self) -> str:
+        return f"{self.root}/seen"
 
 
 def _state_schema(spark: SparkSession) -> T.StructType:
