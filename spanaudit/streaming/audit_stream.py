@@ -18,7 +18,9 @@ only outputs of batches before n, so re-running a batch after a failure
 gives the same files; Spark's checkpoint stores the progress. The merge is
 insensitive to copies of a record, so a redelivered seq counts once.
 
-Only the rows of touched traces are written per batch.
+Only the rows of touched traces are written per batch; every few batches
+the state is compacted into a snapshot that later batches read instead of
+all earlier batch folders.
 """
 
 from __future__ import annotations
@@ -35,11 +37,15 @@ from spanaudit.schemas import AUDIT_EVENT_COLUMNS
 from spanaudit.sources import read_stream
 from spanaudit.streaming import delta_log
 from spanaudit.streaming.dedupe import fold_deduplicated
-from spanaudit.streaming.state import AuditStreamPaths, previous_state
+from spanaudit.streaming.state import AuditStreamPaths, compact_state, previous_state
+
+
+# Batches between state snapshots.
+COMPACT_EVERY = 20
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: AuditStreamPaths,
-                  dedupe_spans: bool = False) -> None:
+                  dedupe_spans: bool = False, compact_every: int = COMPACT_EVERY) -> None:
     """Fold one micro-batch of span records into the stored audit state."""
     # Copies of a record within the batch are removed first; that shuffle also
     # spreads the decoding over all partitions. The batch's decoded rows are
@@ -89,6 +95,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: A
     status = plus.unionByName(minus).groupBy("status").agg(F.sum("delta").cast("bigint").alias("delta"))
     delta_log.write_batch(status, paths.status, batch_id)
 
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_state(spark, paths, batch_id)
+
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("traceID", T.StringType()), T.StructField("first_error_seq", T.LongType()),
@@ -110,12 +119,17 @@ def failure_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_audit_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, dedupe_spans: bool = False) -> StreamingQuery:
-    """Start the streaming audit over span-topic files at `source`, storing everything under `root`."""
+                       available_now: bool = True, dedupe_spans: bool = False,
+                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Start the streaming audit over span-topic files at `source`, storing everything under `root`.
+
+    Every `compact_every` batches the state is written as one snapshot, and
+    later batches read the snapshot instead of all earlier batch folders.
+    """
     paths = AuditStreamPaths(root)
     stream = read_stream(spark, source, "span_log", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: process_batch(spark, df, bid, paths, dedupe_spans)
+        lambda df, bid: process_batch(spark, df, bid, paths, dedupe_spans, compact_every)
     ).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -37,10 +37,12 @@ def span_source(spark, tmp_path_factory):
 def test_stream_equals_batch_across_restart_and_replay(spark, span_source, tmp_path):
     raw, src = span_source
     root = str(tmp_path / "audit")
-    audit_stream.start_audit_stream(spark, src, root, max_files_per_trigger=1).awaitTermination()
+    # Snapshots every 2 batches, so later batches read snapshot plus recent folders.
+    audit_stream.start_audit_stream(spark, src, root, max_files_per_trigger=1, compact_every=2).awaitTermination()
     # Stop point: the other half of the topic arrives after a restart.
     _write_parts(raw.where(F.pmod(F.col("seq"), F.lit(2)) == 1), src, PARTS // 2, "seq")
-    audit_stream.start_audit_stream(spark, src, root, max_files_per_trigger=1).awaitTermination()
+    audit_stream.start_audit_stream(spark, src, root, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(root, "state_snapshot", "upto=3"))
 
     want = spark_rows(merge_traces(audit_events(raw)))
     got = spark_rows(audit_stream.current_records(spark, root))
