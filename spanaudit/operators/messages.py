@@ -110,7 +110,7 @@ def deliveries(requests: DataFrame, adapters: DataFrame, targets: DataFrame, fil
     if filter_out:
         outcome = F.when(filtered, F.lit("END")).otherwise(outcome)
     return d.select(
-        "request_id", "target_id", "target_system",
+        "request_id", "adapter_id", "target_id", "target_system",
         F.lower("trace_id").alias("traceID"),
         outcome.alias("outcome"),
         (outcome == F.lit("END")).alias("delivered"),

@@ -66,7 +66,28 @@ def request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each delivery's expected outcome with the traced audit record."""
-    d = sink_delivery(spark, data_dir)
+    return _rule_check(spark, data_dir).select("request_id", "target_id", "traceID", "expected", "observed", "finding")
+
+
+def delivery_outcome_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source adapter and target: expected deliveries against what the tracing reported.
+
+    expected counts deliveries by topic; ended and failed count traced END and
+    ERROR states; missing counts deliveries the audit records do not show;
+    mismatched counts traced outcomes that differ from the flag rule.
+    """
+    return _rule_check(spark, data_dir).groupBy("adapter_id", "target_id", "target_system").agg(
+        F.count(F.lit(1)).alias("expected"),
+        F.count_if(F.col("observed") == F.lit("END")).alias("ended"),
+        F.count_if(F.col("observed") == F.lit("ERROR")).alias("failed"),
+        F.count_if(F.col("finding") == F.lit("missing")).alias("missing"),
+        F.count_if(F.col("finding") == F.lit("mismatch")).alias("mismatched"),
+    )
+
+
+def _rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests, adapters, targets = _inputs(spark, data_dir)
+    d = messages.deliveries(requests, adapters, targets)
     states = (
         span_jobs.trace_audit(spark, data_dir)
         .select("traceID", F.inline("targetState"))
@@ -76,8 +97,8 @@ def delivery_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     j = d.withColumn("lsys", F.lower("target_system")).join(states, ["traceID", "lsys"], "left")
     finding = (F.when(F.col("observed").isNull(), F.lit("missing"))
                .when(F.col("observed") == F.col("outcome"), F.lit("match")).otherwise(F.lit("mismatch")))
-    return j.select("request_id", "target_id", "traceID", F.col("outcome").alias("expected"), "observed",
-                    finding.alias("finding"))
+    return j.select("request_id", "adapter_id", "target_id", "target_system", "traceID",
+                    F.col("outcome").alias("expected"), "observed", finding.alias("finding"))
 
 
 def request_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

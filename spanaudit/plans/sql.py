@@ -397,6 +397,22 @@ SELECT d.request_id, d.target_id, d.traceID, d.outcome AS expected, o.observed,
        CASE WHEN o.observed IS NULL THEN 'missing' WHEN o.observed = d.outcome THEN 'match' ELSE 'mismatch' END AS finding
 FROM deliveries d LEFT JOIN obs o ON o.traceID = d.traceID AND o.lsys = lower(d.target_system)"""
 
+DELIVERY_OUTCOME_MATRIX_SQL = "WITH " + REQUESTS_CTE + ", " + TRACE_AUDIT_CTE + """,
+obs AS (
+  SELECT traceID, lower(e.system) AS lsys, any_value(upper(e.state)) AS observed
+  FROM (SELECT traceID, unnest(targetState) AS e FROM audit) GROUP BY 1, 2
+),
+d AS (
+  SELECT c.adapter_id, d.target_id, d.target_system, d.outcome, o.observed
+  FROM deliveries d JOIN checked c USING (request_id)
+  LEFT JOIN obs o ON o.traceID = d.traceID AND o.lsys = lower(d.target_system)
+)
+SELECT adapter_id, target_id, target_system, count(*) AS expected,
+       count(*) FILTER (WHERE observed = 'END') AS ended, count(*) FILTER (WHERE observed = 'ERROR') AS failed,
+       count(*) FILTER (WHERE observed IS NULL) AS missing,
+       count(*) FILTER (WHERE observed IS NOT NULL AND observed <> outcome) AS mismatched
+FROM d GROUP BY 1, 2, 3"""
+
 REQUEST_RECONCILIATION_SQL = "WITH " + REQUESTS_CTE + ", " + TRACE_AUDIT_CTE + """,
 r AS (SELECT lower(trace_id) AS traceID, min(request_id) AS request_id FROM checked
       WHERE reason IS NULL AND trace_id IS NOT NULL GROUP BY 1)
@@ -566,6 +582,7 @@ BY_QUERY = {
     "message_publish": MESSAGE_PUBLISH_SQL,
     "message_volume": MESSAGE_VOLUME_SQL,
     "delivery_rule_check": DELIVERY_RULE_CHECK_SQL,
+    "delivery_outcome_matrix": DELIVERY_OUTCOME_MATRIX_SQL,
     "request_reconciliation": REQUEST_RECONCILIATION_SQL,
     "event_time_audit": EVENT_TIME_AUDIT_SQL,
     "stream_trace_audit": TRACE_AUDIT_SQL,
