@@ -91,3 +91,17 @@ def test_index_stream_equals_batch_upsert(spark, tmp_path):
     got = spark_rows(index_stream.index_table(spark, root), ("document",))
     want = spark_rows(upsert_index(changelog), ("document",))
     assert diff(got, want) == ([], [])
+
+
+def test_keyed_state_stream_equals_batch(spark, span_source, tmp_path):
+    from spanaudit.streaming import keyed_audit
+
+    raw, _ = span_source
+    src = str(tmp_path / "src")
+    _write_parts(raw, src, 4, "seq")
+    _write_parts(raw.where(F.pmod(F.col("seq"), F.lit(5)) == 0), src, 1, "seq")  # redelivered copies
+    root = str(tmp_path / "keyed")
+    keyed_audit.start_keyed_audit_stream(spark, src, root, max_files_per_trigger=1).awaitTermination()
+    want = spark_rows(merge_traces(audit_events(raw)))
+    got = spark_rows(keyed_audit.keyed_current_records(spark, root))
+    assert diff(got, want) == ([], [])
