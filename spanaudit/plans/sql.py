@@ -9,7 +9,7 @@ the jobs themselves.
 # Span records decoded and classified; one row per seq.
 SPAN_CLASSIFIED_CTE = r"""
 recs AS (
-  SELECT seq, any_value(value) AS value, any_value(arrival_ts) AS arrival_ts,
+  SELECT seq, any_value(value) AS value, any_value(arrival_ts) AT TIME ZONE 'UTC' AS arrival_ts,
          any_value(kafka_partition) AS kafka_partition, any_value(kafka_offset) AS kafka_offset
   FROM span_log GROUP BY seq
 ),
@@ -39,7 +39,7 @@ decoded AS (
     END AS traceID,
     CASE WHEN regexp_full_match(start_text,
               '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
-         THEN date_trunc('millisecond', try_cast(start_text AS TIMESTAMPTZ)) END AS spanTime,
+         THEN date_trunc('millisecond', try_cast(start_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END AS spanTime,
     coalesce(len(list_filter(tags, lambda t: t.key IN
       ('product-name', 'source-system', 'product-id', 'stage', 'target-system'))) > 0, false) AS is_audit,
     coalesce(len(list_filter(tags, lambda t: lower(t.key) = 'stage')) > 0, false) AS has_stage,
@@ -226,7 +226,7 @@ WITH resume AS (
 ),
 recs AS (
   SELECT seq, any_value(kafka_partition) AS kafka_partition, any_value(kafka_offset) AS kafka_offset,
-         any_value(value) AS value, any_value(arrival_ts) AS arrival_ts
+         any_value(value) AS value, any_value(arrival_ts) AT TIME ZONE 'UTC' AS arrival_ts
   FROM span_log GROUP BY seq
 )
 SELECT r.seq, r.kafka_partition, r.kafka_offset, r.value, r.arrival_ts
@@ -237,7 +237,7 @@ CONSUMER_LAG_SQL = """
 WITH latest AS (
   SELECT group_id, kafka_partition,
          arg_max(committed_offset, (committed_at, commit_id)) AS resume_offset,
-         arg_max(committed_at, (committed_at, commit_id)) AS last_commit_at
+         arg_max(committed_at, (committed_at, commit_id)) AT TIME ZONE 'UTC' AS last_commit_at
   FROM consumer_offsets GROUP BY 1, 2
 ),
 recs AS (
@@ -275,8 +275,8 @@ docs AS (
       lambda e: {'system': json_extract_string(e, '$.system'), 'state': json_extract_string(e, '$.state')}) AS targetState,
     json_extract_string(value, '$.productId') AS productId,
     json_extract_string(value, '$.error') AS error,
-    try_strptime(json_extract_string(value, '$.startTimestamp'), '%Y-%m-%dT%H:%M:%S.%g%z') AS startTimestamp,
-    try_strptime(json_extract_string(value, '$.updateTimestamp'), '%Y-%m-%dT%H:%M:%S.%g%z') AS updateTimestamp
+    try_strptime(json_extract_string(value, '$.startTimestamp'), '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' AS startTimestamp,
+    try_strptime(json_extract_string(value, '$.updateTimestamp'), '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' AS updateTimestamp
   FROM cur
 )"""
 
@@ -319,7 +319,7 @@ FROM v GROUP BY 1"""
 
 AUDIT_SEARCH_SQL = "WITH " + CURRENT_DOCS_CTE + """
 SELECT * FROM docs
-WHERE startTimestamp >= TIMESTAMPTZ '2024-05-08 00:00:00+00' AND startTimestamp < TIMESTAMPTZ '2024-05-09 00:00:00+00'
+WHERE startTimestamp >= TIMESTAMP '2024-05-08 00:00:00' AND startTimestamp < TIMESTAMP '2024-05-09 00:00:00'
   AND status = 'ERROR'"""
 
 STATUS_REGRESSIONS_SQL = "WITH " + CURRENT_DOCS_CTE + """,
@@ -340,7 +340,7 @@ REQUESTS_CTE = r"""
 req AS (
   SELECT request_id, any_value(adapter_id) AS adapter_id, any_value(product_id) AS product_id,
          any_value(body) AS body, any_value(content_type) AS content_type,
-         any_value(received_at) AS received_at, any_value(trace_id) AS trace_id
+         any_value(received_at) AT TIME ZONE 'UTC' AS received_at, any_value(trace_id) AS trace_id
   FROM product_requests GROUP BY request_id
 ),
 checked AS (
@@ -383,7 +383,7 @@ MESSAGE_PUBLISH_SQL = "WITH " + REQUESTS_CTE + """
 SELECT request_id, adapter_topic AS topic, NULL::VARCHAR AS key, body AS value, product_id FROM accepted"""
 
 MESSAGE_VOLUME_SQL = "WITH " + REQUESTS_CTE + """
-SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, adapter_id, count(*) AS requests,
+SELECT CAST(received_at AS DATE) AS day, adapter_id, count(*) AS requests,
        count(*) FILTER (WHERE reason IS NULL) AS accepted, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
        count(DISTINCT product_id) FILTER (WHERE reason IS NULL) AS products
 FROM checked GROUP BY 1, 2"""
@@ -519,8 +519,8 @@ AUDIT_PUBLISH_SQL = "WITH " + TRACE_AUDIT_CTE + """
 SELECT traceID AS key,
        to_json({'traceID': traceID, 'status': status, 'productName': productName, 'sourceSystem': sourceSystem,
                 'targetSystem': targetSystem, 'targetState': targetState, 'productId': productId, 'error': error,
-                'startTimestamp': strftime(startTimestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g+0000'),
-                'updateTimestamp': strftime(updateTimestamp AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g+0000')})::VARCHAR AS value
+                'startTimestamp': strftime(startTimestamp, '%Y-%m-%dT%H:%M:%S.%g+0000'),
+                'updateTimestamp': strftime(updateTimestamp, '%Y-%m-%dT%H:%M:%S.%g+0000')})::VARCHAR AS value
 FROM audit"""
 
 AUDIT_HISTORY_SQL = "WITH " + TRACE_AUDIT_CTE + """,
