@@ -186,13 +186,14 @@ def quality_scores(docs: DataFrame, corpus: DataFrame, labelled: DataFrame, keep
     x = np.array([np.frombuffer(r.features, np.float32) for r in rows], np.float64).reshape(-1, 2 * DIMENSIONS)
     network = fit_network(x, np.array([r.label for r in rows], np.float64))
     kept = docs.select(*[c for c in keep if c != "score"])
+    names = [*kept.columns, "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = network.probabilities(document_vectors(batch.column(0), vectors.value))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores, pa.float64())], [*kept.columns, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores, pa.float64())], names)
 
-    return docs.select(F.col("text"), *[F.col(c) for c in kept.columns]).mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
+    return docs.select(F.col("text").alias("text to score"), *[F.col(c) for c in kept.columns]).mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
