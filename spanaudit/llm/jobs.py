@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanaudit.llm import decontaminate, line_dedup, ngram_join, packing, quality, token_records
+from spanaudit.llm import decontaminate, license_scan, line_dedup, nearest, ngram_join, packing, personal_data, quality, suffix_dedup, token_records
 from spanaudit.llm.storage import table
 
 
@@ -23,6 +23,11 @@ def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.delete_repeated_lines(table(spark, data_dir, "documents"))
 
 
+def unique_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 200 or more that occur elsewhere too."""
+    return suffix_dedup.delete_repeated_bytes(table(spark, data_dir, "documents"), texts=False)
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens written to framed binary files, and described as read back from them."""
     files = token_records.write_token_records(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
@@ -34,6 +39,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.near_duplicates(table(spark, data_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return license_scan.license_labels(table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learnt from the labels outside the held-out third."""
     return quality.score_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
@@ -44,6 +54,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.contaminated_spans(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, and words that disclose it."""
+    return personal_data.personal_data_digest(table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all embeddings."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 4096 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
