@@ -101,9 +101,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     compared with one a are spread over tasks.
     """
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(_SPREAD)))
-    texts = nodes.join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text")
     sides = pairs.select("a", "part", F.lit(1).alias("side"), F.col("b").alias("node")).union(pairs.select("a", "part", F.lit(0), "a").distinct())
-    rows = sides.join(texts, "node").select("a", "part", "side", "node", "text")
+    # Ids are looked up first, so that only texts to be compared move beyond the join with the documents.
+    sides = store(sides.join(nodes.select("node", "doc_id"), "node"), "sets-to-compare")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    rows = sides.join(texts, F.col("doc_id").eqNullSafe(F.col("id"))).select("a", "part", "side", "node", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, base = None, np.zeros(0, np.uint64)
