@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanaudit.llm.components import connected_components
@@ -94,6 +94,14 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema), "shingle-sets")
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sizes and bitmaps of the sets a and b allow the overlap asked for."""
+    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+    # At least `differ` elements lie outside the overlap, so it is at most (small + large - differ) / 2.
+    differ = sum((F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(SIGNATURE)), F.lit(0))
+    return (100 * small >= percent * large) & ((100 + percent) * (small + large - differ) >= 2 * percent * (small + large))
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set hashes whose sets reach the threshold, compared element by element.
 
@@ -140,7 +148,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = _sets(docs, words, percent)
     full = sets.where("n_shingles > 0")
     # Equal sets are one node from here on.
-    nodes = store(full.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "shingle-nodes")
+    nodes = store(full.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")), "shingle-nodes")
     single = full.join(nodes.select("node", "doc_id"), [full["node"] == nodes["node"], full["doc_id"].eqNullSafe(nodes["doc_id"])], "left_semi")
     met = single.select(F.explode("heads").alias("element"), "node", "n_shingles").repartition("element")
     tiles = met.groupBy("element").agg(F.min("node").alias("leader"), F.max("node").alias("other")).where("leader <> other")
@@ -148,21 +156,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # First each set is compared with the one set it most often meets as the smallest of a tile. Large groups join here with one comparison a member.
     met_leader = tiles.where("node <> leader").groupBy("node", "leader").agg(F.count(F.lit(1)).alias("times"))
-    leaders = met_leader.groupBy("node").agg(F.max_by("leader", F.struct("times", "leader")).alias("a"))
-    links = _verified(leaders.select("a", F.col("node").alias("b")), nodes, docs, words, percent)
+    leaders = met_leader.groupBy("node").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"))
+    sized = nodes.select("node", "n_shingles", "bits")
+    a, b = sized.alias("a"), sized.alias("b")
+    leaders = leaders.join(a, F.col("leader") == F.col("a.node")).join(b, leaders["node"] == F.col("b.node")).where(_may_link(percent))
+    links = _verified(leaders.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), nodes, docs, words, percent)
     joined = store(connected_components(links), "near-duplicate-groups")
 
     # Then all other pairs of a tile that no link joins yet, if sizes and bitmaps allow the overlap.
-    grouped = tiles.select("element", "node", "n_shingles").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = tiles.select("element", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_tiles = grouped.groupBy("element").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("element")
-    side = grouped.join(open_tiles, "element").join(single.select("node", "bits").dropDuplicates(["node"]), "node")
+    side = grouped.join(open_tiles, "element").join(sized, "node")
     a, b = side.alias("a"), side.alias("b")
-    total = F.col("a.n_shingles") + F.col("b.n_shingles")
-    differ = sum((F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(SIGNATURE)), F.lit(0))
-    # Elements outside the overlap number at least `differ`, so the overlap is at most (total - differ) / 2.
-    fits = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
-    fits &= 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
-    fits &= (100 + percent) * (total - differ) >= 2 * percent * total
+    fits = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _may_link(percent)
     rest = a.join(b, (F.col("a.element") == F.col("b.element")) & fits).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     more = _verified(rest, nodes, docs, words, percent)
 
