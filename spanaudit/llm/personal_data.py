@@ -94,7 +94,8 @@ def disclosing_words(docs: DataFrame) -> DataFrame:
         return pairs.select("word", "value", F.lit(0.0).alias("disclosure"))
     wanted = F.broadcast(wanted) if number <= BROADCAST_WORDS else wanted
     used = lines.select(F.xxhash64("line").alias("id"), F.explode(_words(F.col("line"))).alias("word")).join(wanted, "word")
-    counts = used.distinct().groupBy("word").agg(F.count(F.lit(1)).alias("word_lines"))
+    # A sketch per word keeps common words from being shuffled line by line.
+    counts = used.groupBy("word").agg(F.approx_count_distinct("id", 0.02).alias("word_lines"))
     total = lines.agg(F.approx_count_distinct(F.xxhash64("line"))).first()[0]
     information = F.log(F.lit(float(total)) / F.col("value_lines"))
     shared = F.log(F.lit(float(total)) * F.col("both") / (F.col("word_lines") * F.col("value_lines")))
