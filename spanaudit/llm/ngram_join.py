@@ -21,8 +21,8 @@ from spanaudit.llm.components import connected_components
 from spanaudit.llm.storage import store
 from spanaudit.llm.words import mix, shingle_sets
 
-#: 64-bit words of a bitmap signature.
-SIGNATURE = 8
+#: 64-bit words of a bitmap signature: of the one that rows of tiles carry, and of the one that pairs are held against before their texts are.
+SIGNATURE, WIDE = 8, 64
 #: Common elements that the order puts last, at most. They are sent to every task (1.6 MB); fewer or more never change a result.
 COMMON = 200_000
 #: Texts whose elements are counted together in search of common ones, and in how many of them a common one occurs.
@@ -62,7 +62,7 @@ def _common(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, node (hash of the set), heads (its first elements in the common order) and bits (signature)."""
+    """Per row: doc_id, n_shingles, node (hash of the set), heads (its first elements in the common order) bits and wide (signatures)."""
     common = _common(docs, words)
     place = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[place], place.astype(np.uint64)))
@@ -70,7 +70,7 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
         for batch in batches:
-            sizes, nodes, heads, bits = [], [], [], []
+            sizes, nodes, heads, bits, wide = [], [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 n = len(s)
                 order = s >> np.uint64(1)
@@ -83,22 +83,23 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 nodes.append(_set_id(s))
                 heads.append((s[np.argpartition(order, first - 1)[:first]] if first < n else s).view(np.int64))
                 # A bit tells whether an odd number of elements falls on it.
-                odd = np.bincount((mix(s) >> np.uint64(64 - 9)).astype(np.int64), minlength=64 * SIGNATURE) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                odd = (np.bincount((mix(s) >> np.uint64(64 - 12)).astype(np.int64), minlength=64 * WIDE) & 1).astype(np.uint8)
+                wide.append(np.packbits(odd).view(np.int64))
+                bits.append(np.packbits(odd.reshape(64 * SIGNATURE, -1).sum(axis=1).astype(np.uint8) & 1).view(np.int64))
             lengths = np.concatenate([[0], np.cumsum([len(h) for h in heads])]).astype(np.int32)
             values = pa.array(np.concatenate(heads) if heads else np.zeros(0, np.int64))
-            bits_array = pa.ListArray.from_arrays(np.arange(0, SIGNATURE * len(bits) + 1, SIGNATURE, dtype=np.int32), pa.array(np.concatenate(bits) if bits else np.zeros(0, np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(lengths, values), bits_array], ["doc_id", "n_shingles", "node", "heads", "bits"])
+            signatures = [pa.array(x, pa.list_(pa.int64())) for x in (bits, wide)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(lengths, values), *signatures], ["doc_id", "n_shingles", "node", "heads", "bits", "wide"])
 
-    schema = "doc_id long, n_shingles long, node long, heads array<long>, bits array<long>"
+    schema = "doc_id long, n_shingles long, node long, heads array<long>, bits array<long>, wide array<long>"
     return store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema), "shingle-sets")
 
 
-def _may_link(percent: int) -> Column:
+def _may_link(percent: int, bits: str = "bits") -> Column:
     """Whether sizes and bitmaps of the sets a and b allow the overlap asked for."""
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     # At least `differ` elements lie outside the overlap, so it is at most (small + large - differ) / 2.
-    differ = sum((F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(SIGNATURE)), F.lit(0))
+    differ = F.aggregate(F.zip_with(f"a.{bits}", f"b.{bits}", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     return (100 * small >= percent * large) & ((100 + percent) * (small + large - differ) >= 2 * percent * (small + large))
 
 
@@ -108,6 +109,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     Each text b goes to a task that holds the set of a; the many texts
     compared with one a are spread over tasks.
     """
+    a, b = (nodes.select("node", "n_shingles", "wide").alias(side) for side in "ab")
+    pairs = pairs.toDF("one", "other").join(a, F.col("one") == F.col("a.node")).join(b, F.col("other") == F.col("b.node"))
+    pairs = store(pairs.where(_may_link(percent, "wide")).select(F.col("one").alias("a"), F.col("other").alias("b")), "pairs-to-compare")
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(_SPREAD)))
     sides = pairs.select("a", "part", F.lit(1).alias("side"), F.col("b").alias("node")).union(pairs.select("a", "part", F.lit(0), "a").distinct())
     # Ids are looked up first, so that only texts to be compared move beyond the join with the documents.
@@ -148,7 +152,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = _sets(docs, words, percent)
     full = sets.where("n_shingles > 0")
     # Equal sets are one node from here on.
-    nodes = store(full.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")), "shingle-nodes")
+    nodes = store(full.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("wide").alias("wide")), "shingle-nodes")
     single = full.join(nodes.select("node", "doc_id"), [full["node"] == nodes["node"], full["doc_id"].eqNullSafe(nodes["doc_id"])], "left_semi")
     met = single.select(F.explode("heads").alias("element"), "node", "n_shingles").repartition("element")
     tiles = met.groupBy("element").agg(F.min("node").alias("leader"), F.max("node").alias("other")).where("leader <> other")
@@ -157,16 +161,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # First each set is compared with the one set it most often meets as the smallest of a tile. Large groups join here with one comparison a member.
     met_leader = tiles.where("node <> leader").groupBy("node", "leader").agg(F.count(F.lit(1)).alias("times"))
     leaders = met_leader.groupBy("node").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"))
-    sized = nodes.select("node", "n_shingles", "bits")
-    a, b = sized.alias("a"), sized.alias("b")
-    leaders = leaders.join(a, F.col("leader") == F.col("a.node")).join(b, leaders["node"] == F.col("b.node")).where(_may_link(percent))
-    links = _verified(leaders.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), nodes, docs, words, percent)
+    links = _verified(leaders.select("leader", "node"), nodes, docs, words, percent)
     joined = store(connected_components(links), "near-duplicate-groups")
 
     # Then all other pairs of a tile that no link joins yet, if sizes and bitmaps allow the overlap.
     grouped = tiles.select("element", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_tiles = grouped.groupBy("element").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("element")
-    side = grouped.join(open_tiles, "element").join(sized, "node")
+    side = grouped.join(open_tiles, "element").join(nodes.select("node", "n_shingles", "bits"), "node")
     a, b = side.alias("a"), side.alias("b")
     fits = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & _may_link(percent)
     rest = a.join(b, (F.col("a.element") == F.col("b.element")) & fits).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
