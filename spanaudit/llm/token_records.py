@@ -143,7 +143,8 @@ def read_token_records(manifest: DataFrame) -> DataFrame:
                     )
                     first = last
 
-    files = manifest.select("part", "path", "width", "start").repartition(F.col("part"))
+    # A number given keeps the few rows of the manifest apart, a file or so to a task.
+    files = manifest.select("part", "path", "width", "start").repartition(max(1, manifest.count()), "part")
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, tokens binary")
 
 
