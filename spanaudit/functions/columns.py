@@ -18,10 +18,10 @@ SPAN_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 # ISO-8601 instant accepted as a span start time: T separator, seconds,
 # optional fraction, and Z or a +hh:mm / -hh:mm offset.
-SPAN_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+SPAN_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Standard Base64 alphabet, no white space, with optional padding.
-BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def _col(c: Column | str) -> Column:

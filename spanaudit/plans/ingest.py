@@ -18,7 +18,6 @@ reused by every job that needs it.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass, field
 
@@ -29,7 +28,7 @@ from spanaudit import schemas
 from spanaudit.operators.merge import merge_traces
 from spanaudit.operators.spans import classify_spans, fail_on_reject
 from spanaudit.session import new_work_dir, use_utc
-from spanaudit.sources import read_table, table_path
+from spanaudit.sources.tables import input_stamp, read_table, table_path
 
 KIND_EVENT, KIND_REJECT, KIND_OTHER = "event", "reject", "other"
 
@@ -98,12 +97,7 @@ _ingested: dict[tuple, IngestResult] = {}
 
 def _source_key(spark: SparkSession, data_dir: str) -> tuple:
     path = table_path(data_dir, "span_log")
-    try:
-        st = os.stat(path)
-        stamp = (st.st_mtime_ns, st.st_size)
-    except OSError:
-        stamp = None
-    return spark.sparkContext.applicationId, path, stamp
+    return spark.sparkContext.applicationId, path, input_stamp(spark, path)
 
 
 def span_table(spark: SparkSession, data_dir: str) -> IngestResult:

@@ -21,6 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def input_stamp(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the files at path, on any store; changes whenever the input does."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a glob."""
     jvm = spark.sparkContext._jvm
