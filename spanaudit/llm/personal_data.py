@@ -1,12 +1,12 @@
 """Personal data in texts, and the words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Beyond them, information theory decides which other words disclose a value:
-the pointwise mutual information of a word and a value, estimated from the
-lines of the whole corpus they share, is the part of the value's information
-content that the word reveals. A word that reveals nearly all of it is as
-good as the value and is treated like it. Everything here is built-in column
-expressions.
+Beyond them, information theory decides which other words disclose a value or
+a telling part of it, such as the domain of an address: their pointwise mutual
+information, estimated from the lines and texts of the whole corpus they share,
+is the part of the value's information content that the word reveals. A word
+that reveals nearly all of it is as good as the value and is treated like it.
+Everything here is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from spanaudit.llm.storage import store
 
-#: Lines that a word and a value must share before their disclosure is judged, and the share of the value's information that a word may reveal.
-MIN_LINES, MAX_DISCLOSURE = 3, 0.9
+#: The share of a value's information that a word may reveal.
+MAX_DISCLOSURE = 0.9
+#: Taken off the number of places that a word and a value share, as a few of them may be chance. It matters less the more there are.
+DISCOUNT = 0.5
 #: Words to look up that are sent to every task, at most (about 20 MB); more are joined by a shuffle.
 BROADCAST_WORDS = 500_000
+#: The same for hashes of repeated lines and texts (about 50 MB).
+BROADCAST_PLACES = 2_000_000
 
 # Runs are matched possessively and begin at their first character, so a long run without a match costs one pass. \G lets a match begin right after the one before it.
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -71,35 +75,65 @@ def _words(line: Column) -> Column:
     return F.array_distinct(F.split(F.lower(line), _WORD_BREAK))
 
 
+def _protected(span: Column) -> Column:
+    """A value and the parts of it that many values share: local part and domain, network, issuer, or dialling prefix."""
+    value, kind = F.lower(span["value"]), span["kind"]
+    digits = _digits(value)
+    return (
+        F.when(kind == 0, F.array(value, F.concat(F.substring_index(value, "@", 1), F.lit("@")), F.concat(F.lit("@"), F.substring_index(value, "@", -1))))
+        .when(kind == 1, F.array(value, F.concat(F.substring_index(value, ".", 3), F.lit("."))))
+        .when(kind == 2, F.array(digits, F.substring(digits, 1, 6)))
+        .otherwise(F.array(F.concat(F.lit("+"), digits), F.concat(F.lit("+"), F.substring(digits, 1, 6))))
+    )
+
+
 def disclosing_words(docs: DataFrame) -> DataFrame:
-    """Words that reveal a protected value: word, value, disclosure (share of the value's information).
+    """Words that reveal a protected value or a part of it: word, value, disclosure (share of the value's information).
 
-    Equal lines count once, so copies of a text are no evidence. Only words
-    of three letters or more that share MIN_LINES lines with a value are
-    judged; how often such a word occurs is counted over the whole corpus.
+    Words of three letters or more are judged by the lines they share with a
+    value, and by the whole texts. Equal lines and equal texts count once, so
+    copies are no evidence. In a text of many lines words meet by chance, so
+    sharing texts needs more of them. Words inside a value are not beside it.
     """
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    marked = lines.where(F.contains("line", F.lit("@")) | F.contains("line", F.lit("+")) | F.col("line").rlike(_IP) | F.col("line").rlike(_CARD))
-    marked = marked.select("line", F.xxhash64("line").alias("id"), F.explode(F.array_distinct(F.transform(pattern_spans(F.col("line")), lambda s: s["value"]))).alias("value"))
-    marked = store(marked.dropDuplicates(["id", "value"]), "protected-lines")
-    # Rare values cannot reach the number of lines asked for; they leave before words are paired with them.
-    values = marked.groupBy("value").agg(F.count(F.lit(1)).alias("value_lines")).where(F.col("value_lines") >= MIN_LINES)
-    words = marked.join(values, "value").select("value", "value_lines", "line", F.explode(_words(F.col("line"))).alias("word"))
-    words = words.where((F.length("word") > 2) & ~F.contains(F.lower("value"), F.col("word")))
-    pairs = store(words.groupBy("word", "value", "value_lines").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= MIN_LINES), "protected-words")
-
-    wanted = pairs.select("word").distinct()
-    number = wanted.count()
-    if number == 0:
-        return pairs.select("word", "value", F.lit(0.0).alias("disclosure"))
-    wanted = F.broadcast(wanted) if number <= BROADCAST_WORDS else wanted
-    used = lines.select(F.xxhash64("line").alias("id"), F.explode(_words(F.col("line"))).alias("word")).join(wanted, "word")
-    # A sketch per word keeps common words from being shuffled line by line.
-    counts = used.groupBy("word").agg(F.approx_count_distinct("id", 0.02).alias("word_lines"))
-    total = lines.agg(F.approx_count_distinct(F.xxhash64("line"))).first()[0]
-    information = F.log(F.lit(float(total)) / F.col("value_lines"))
-    shared = F.log(F.lit(float(total)) * F.col("both") / (F.col("word_lines") * F.col("value_lines")))
-    return pairs.join(counts, "word").select("word", "value", (shared / F.greatest(information, F.lit(1e-9))).alias("disclosure")).where(F.col("disclosure") >= MAX_DISCLOSURE)
+    whole = docs.where("text is not null").select(F.lit(True).alias("whole"), F.col("text").alias("place"))
+    places = whole.union(whole.select(F.lit(False), F.explode(F.split("place", "\n"))))
+    # Only places whose hash occurs again can be copies, so only their texts are shuffled.
+    hashed = places.withColumn("id", F.xxhash64("whole", "place"))
+    again = store(hashed.groupBy("id").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("id"), "repeated-places")
+    again = F.broadcast(again) if again.count() <= BROADCAST_PLACES else again
+    single = hashed.join(again, "id", "left_anti").select("whole", "place")
+    copied = hashed.join(again, "id", "left_semi").select("whole", "place").distinct()
+    # The empty word stands for every place.
+    used = single.union(copied).select("whole", F.explode(F.array_union(_words(F.col("place")), F.array(F.lit("")))).alias("word"))
+    used = used.where((F.length("word") > 2) | (F.col("word") == ""))
+    used = store(used.groupBy("whole", "word").agg(F.count(F.lit(1)).alias("word_places")), "word-places")
+    total = {r["whole"]: r["word_places"] for r in used.where("word = ''").collect()}
+    texts, lines = float(total.get(True, 1)), float(total.get(False, 1))
+
+    place = F.col("place")
+    marked = places.where(F.contains(place, F.lit("@")) | F.contains(place, F.lit("+")) | place.rlike(_IP) | place.rlike(_CARD)).distinct()
+    marked = marked.select("whole", "place", pattern_spans(place).alias("spans")).where(F.size("spans") > 0)
+    beside = F.aggregate("spans", place, lambda left, s: F.replace(left, s["value"], F.lit(" ")))
+    values = F.array_distinct(F.flatten(F.transform("spans", _protected)))
+    marked = store(marked.select("whole", F.xxhash64("place").alias("id"), _words(beside).alias("words"), values.alias("values")), "protected-places")
+    held = marked.select("whole", "id", F.explode("values").alias("value"))
+    known = store(held.groupBy("whole", "value").agg(F.count(F.lit(1)).alias("value_places")), "protected-values")
+
+    number = F.when(F.col("whole"), texts).otherwise(lines)
+    information = F.greatest(F.log(number / F.col("value_places")), F.lit(1e-9))
+    # As many more places without the value are assumed as a text has lines besides one.
+    chance = F.when(F.col("whole"), max(lines / texts - 1, 0.0)).otherwise(0.0)
+
+    def disclosure(both: Column) -> Column:
+        return 1 + F.log((both - DISCOUNT) / (F.col("word_places") + chance)) / information
+
+    near = marked.select("whole", "id", F.explode("words").alias("word")).where(F.length("word") > 2).join(used, ["whole", "word"])
+    pairs = near.join(held.join(known, ["whole", "value"]), ["whole", "id"])
+    # A word too common to disclose the value even if it were at all its places need not be counted with it.
+    pairs = pairs.where(disclosure(F.least("value_places", "word_places")) >= MAX_DISCLOSURE)
+    pairs = pairs.groupBy("whole", "word", "value", "word_places", "value_places").agg(F.count(F.lit(1)).alias("both"))
+    found = pairs.select("word", "value", disclosure(F.col("both")).alias("disclosure")).where(F.col("disclosure") >= MAX_DISCLOSURE)
+    return found.groupBy("word", "value").agg(F.max("disclosure").alias("disclosure"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -124,6 +124,16 @@ def test_personal_data_and_words_that_disclose_it(spark, docs, empty):
     assert personal_data.sanitise(docs).columns == docs.columns and personal_data.sanitise(empty).count() == 0
 
 
+def test_words_beside_a_value_mentioned_once_disclose_it(spark):
+    # Made-up people and addresses.
+    rows = [(i, f"plain talk number {i} of many\nand more talk {i}") for i in range(3000)]
+    rows += [(5000, "ask Quimbelby at quimbelby@corp.example for more"), (5001, "Quimbelby of many")]
+    rows += [(6000 + i, f"dear Frandolin {i}\nplain talk {i}\nmail u{i}@frand.example") for i in range(12)]
+    found = {(r.word, r.value) for r in personal_data.disclosing_words(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert ("ask", "quimbelby@corp.example") in found and ("frandolin", "@frand.example") in found
+    assert not {"plain", "talk", "many", "more", "corp"} & {word for word, _ in found}
+
+
 def test_quality_learns_and_takes_odd_rows(spark, docs, empty):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(["BUY!!", "NOW!!", "WIN!!"] if i % 2 else ["the", "tree", "grows", "slowly"]) for _ in range(40))) for i in range(600)]
