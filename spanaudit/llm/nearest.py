@@ -24,6 +24,8 @@ from spanaudit.llm.storage import store
 CURVES, DIRECTIONS, BITS = 12, 4, 8
 #: Blocks of an ordering. Vectors without any clusters need windows in proportion to their number, so a block is a share of them.
 BLOCKS = 20
+#: Distinct vectors of a block for each neighbour wanted, at least; fewer vectors make fewer blocks, down to one that holds all.
+LEAST = 5
 #: Vectors of a block that one task holds; larger blocks are spread over tasks.
 HELD = 20_000
 _SEED = 7
@@ -113,11 +115,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         return df.mapInArrow(add, "vector binary, ids array<long>, keys array<long>")
 
     candidates = store(keyed(points.select("vector", "ids"), False), "curve-keys")
-    shares = [i / BLOCKS for i in range(1, BLOCKS)]
-    borders = candidates.agg(*[F.percentile_approx(F.col("keys")[c], shares, 10_000) for c in range(CURVES)]).first()
-    edges = F.array(*[F.array(*[F.lit(int(e)) for e in b or []]).cast("array<long>") for b in borders])
+    blocks = max(1, min(BLOCKS, (count or 0) // (LEAST * max(k, 1))))
+    shares = [i / blocks for i in range(1, blocks)]
+    borders = candidates.agg(*[F.percentile_approx(F.col("keys")[c], shares, 10_000) for c in range(CURVES)]).first() if shares else [[]] * CURVES
+    # Where many vectors share a key, borders coincide; one of them is kept, so that no block between two others is empty.
+    edges = F.array(*[F.array(*[F.lit(int(e)) for e in sorted(set(b or []))]).cast("array<long>") for b in borders])
     placed = F.posexplode(F.transform("keys", lambda key, c: F.size(F.filter(F.get(edges, c), lambda e: e <= key))))
-    parts = max(1, -(-(count or 0) // (BLOCKS * HELD)))
+    parts = max(1, -(-(count or 0) // (blocks * HELD)))
     held = candidates.select("vector", "ids", placed.alias("curve", "block")).withColumn("part", F.pmod(F.xxhash64("vector"), F.lit(parts)).cast("int"))
     sought = keyed(asked.select("vector").distinct().withColumn("ids", F.array().cast("array<long>")), True)
     sought = sought.select("vector", "ids", placed.alias("curve", "own")).select("vector", "ids", "curve", F.explode(F.sequence(F.col("own") - 1, F.col("own") + 1)).alias("block"))

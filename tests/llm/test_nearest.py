@@ -31,3 +31,13 @@ def test_recall_and_odd_vectors(spark):
         found += len(set(best.tolist()) & set(near))
     assert found / (20 * len(got)) >= 0.9
     assert nearest.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_few_vectors_are_all_compared(spark):
+    for number in (6, 21):
+        x = np.random.default_rng(number).normal(size=(number, 16))
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = {(r.query_id, r["rank"]): r.vec_id for r in nearest.nearest_neighbours(table, table).collect()}
+        for q in range(number):
+            best = [i for i in np.argsort(-(x @ x[q])).tolist() if i != q][:20]
+            assert [got.get((q, n + 1)) for n in range(len(best))] == best
