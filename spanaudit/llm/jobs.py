@@ -1,6 +1,6 @@
 """Jobs over a folder of corpus tables, each a function of (spark, data_dir).
 
-The tables documents, labels, benchmark and embeddings lie in data_dir as
+The tables documents, labels, benchmark, embeddings and pages lie in data_dir as
 <name>.parquet. Tokenizer files come from the folder in TOKENIZER_DIR.
 """
 
@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanaudit.llm import decontaminate, license_scan, line_dedup, nearest, ngram_join, packing, personal_data, quality, suffix_dedup, token_records
+from spanaudit.llm import decontaminate, license_scan, line_dedup, nearest, ngram_join, packing, personal_data, quality, suffix_dedup, token_records, warc
 from spanaudit.llm.storage import table
 
 
@@ -68,3 +68,8 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 4096 tokens."""
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives, equal ones once, and described as read back from them."""
+    return warc.page_records(warc.write_warc(table(spark, data_dir, "pages")))
