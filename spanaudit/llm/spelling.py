@@ -32,6 +32,11 @@ def _stretch(word: Column, start: Column, size: Column) -> Column:
     return F.substring(word, start + 1, size)
 
 
+def _letters(word: Column) -> Column:
+    """A bit for each letter (modulo 64) that tells whether the word has an odd number of it; one edit changes two at most."""
+    return F.aggregate(F.split(word, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
+
+
 def near_words(counts: DataFrame) -> DataFrame:
     """Pairs (a, b) of words that differ by one inserted, deleted or replaced letter, with their counts n_a and n_b; each pair once.
 
@@ -55,13 +60,14 @@ def near_words(counts: DataFrame) -> DataFrame:
         key(0, longer, _stretch(word, F.lit(0), half(longer))),
         key(1, longer, _stretch(word, half(longer) - 1, size)),
     )
-    a = counts.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.explode(halves).alias("key")).select("a", "n_a", "key.*")
-    b = counts.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.explode(grams).alias("key")).select("b", "n_b", "key.*")
+    a = counts.select(F.col("word").alias("a"), F.col("n").alias("n_a"), _letters(word).alias("letters_a"), F.explode(halves).alias("key")).select("a", "n_a", "letters_a", "key.*")
+    b = counts.select(F.col("word").alias("b"), F.col("n").alias("n_b"), _letters(word).alias("letters_b"), F.explode(grams).alias("key")).select("b", "n_b", "letters_b", "key.*")
+    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2
     # A pair that agrees in both places is taken at the first.
     first_agrees = F.substring("a", F.lit(1), half(F.length("a"))) == F.substring("b", F.lit(1), half(F.length("a")))
     once = (F.col("side") == 0) | ~first_agrees
     ordered = (F.length("a") > F.length("b")) | (F.col("a") < F.col("b"))
-    return a.join(b, ["side", "length", "text"]).where(once & ordered & (F.levenshtein("a", "b", 1) == 1)).select("a", "b", "n_a", "n_b")
+    return a.join(b, ["side", "length", "text"]).where(alike & once & ordered & (F.levenshtein("a", "b", 1) == 1)).select("a", "b", "n_a", "n_b")
 
 
 def variant_forms(docs: DataFrame, min_letters: int = 7, min_count: int = 2, times: int = 10) -> DataFrame:
