@@ -138,6 +138,25 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     return store(rows.repartition("a", "part").sortWithinPartitions("a", "part", "side").mapInArrow(compare, "a long, b long"), "near-duplicate-links")
 
 
+def _tiles(met: DataFrame, percent: int) -> DataFrame:
+    """Rows of met (element, node, n_shingles) with the leader of their tile; of tiles that hold the same sets, one is kept.
+
+    The leader is the set with the fewest elements of its own. In a group of
+    copies that were each edited elsewhere, that is the text they come from,
+    to which all are closer than to each other.
+    """
+    heads = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100 + 1")
+    own = met.groupBy("node").agg((F.first(heads) - F.count(F.lit(1))).alias("own"))
+    rows = met.join(own, "node")
+    tiles = rows.groupBy("element").agg(
+        F.min_by("node", F.struct("own", "node")).alias("leader"),
+        # Texts that share a passage meet in a tile for each of its elements.
+        F.struct(F.bit_xor(F.xxhash64("node")), F.bit_xor(F.xxhash64(F.lit(7), "node")), F.count(F.lit(1))).alias("members"),
+    )
+    once = tiles.groupBy("members").agg(F.min(F.struct("element", "leader")).alias("tile")).select("tile.*")
+    return met.join(once, "element")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of docs.
 
@@ -155,10 +174,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = store(full.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("wide").alias("wide")), "shingle-nodes")
     single = full.join(nodes.select("node", "doc_id"), [full["node"] == nodes["node"], full["doc_id"].eqNullSafe(nodes["doc_id"])], "left_semi")
     met = single.select(F.explode("heads").alias("element"), "node", "n_shingles").repartition("element")
-    tiles = met.groupBy("element").agg(F.min("node").alias("leader"), F.max("node").alias("other")).where("leader <> other")
-    tiles = store(met.join(tiles.select("element", "leader").hint("shuffle_hash"), "element"), "shingle-tiles")
+    shared = met.groupBy("element").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most").select("element")
+    met = store(met.join(shared.hint("shuffle_hash"), "element"), "shingle-tiles")
+    tiles = store(_tiles(met, percent), "shingle-tiles")
 
-    # First each set is compared with the one set it most often meets as the smallest of a tile. Large groups join here with one comparison a member.
+    # First each set is compared with the leader that it meets most often. Large groups join here with one comparison a member.
     met_leader = tiles.where("node <> leader").groupBy("node", "leader").agg(F.count(F.lit(1)).alias("times"))
     leaders = met_leader.groupBy("node").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"))
     links = _verified(leaders.select("leader", "node"), nodes, docs, words, percent)
