@@ -15,22 +15,27 @@ from pyspark.sql import functions as F
 from spanaudit.llm.storage import store
 
 
-def _sequences(docs: DataFrame, min_words: int) -> DataFrame:
-    """The lines of each text in reading order (way 1) and backwards (way -1).
-
-    seq (document and way), at (place in it), line, ids, last (line at which
-    min_words are reached), depth (lines up to there) and full (whether the
-    text goes that far). Blank lines are left out.
-    """
+def _lines(docs: DataFrame) -> DataFrame:
+    """doc (id and text hash) and its lines that aren't blank, each with its number, id and number of words."""
     # Two hashes are a line's id: 128 bits keep different lines apart in any corpus.
     ids = F.transform(
         F.split("text", "\n"),
         lambda x, i: F.struct(i.alias("line"), F.xxhash64(x).alias("id1"), F.xxhash64(F.lit(7), x).alias("id2"), F.size(F.split(F.trim(x), r"\s+")).alias("words"), (F.trim(x) == "").alias("blank")),
     )
-    texts = docs.where("text is not null").select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("twin")).alias("doc"), F.filter(ids, lambda x: ~x.blank).alias("lines"))
-    # A row that repeats both id and text is the same document.
-    lines = texts.dropDuplicates(["doc"]).select("doc", F.explode(F.array(F.lit(1), F.lit(-1))).alias("way"), F.explode("lines").alias("l"))
+    return docs.where("text is not null").select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("twin")).alias("doc"), F.filter(ids, lambda x: ~x.blank).alias("lines"))
+
+
+def _sequences(texts: DataFrame, min_words: int) -> DataFrame:
+    """The lines of each text in reading order (way 1) and backwards (way -1).
+
+    seq (document and way), at (place in it), line, ids, last (line at which
+    min_words are reached), depth (lines up to there) and full (whether the
+    text goes that far).
+    """
+    lines = texts.select("doc", F.explode(F.array(F.lit(1), F.lit(-1))).alias("way"), "lines").select("doc", "way", F.explode("lines").alias("l"))
     lines = lines.select(F.struct("doc", "way").alias("seq"), (F.col("l.line") * F.col("way")).alias("order"), "l.*")
+    # A row that repeats both id and text is the same document. One shuffle serves this and all that follows.
+    lines = lines.repartition("seq").dropDuplicates(["seq", "order"])
     reading = Window.partitionBy("seq").orderBy("order")
     lines = lines.withColumn("at", F.row_number().over(reading)).withColumn("before", F.sum("words").over(reading) - F.col("words"))
     run = Window.partitionBy("seq").orderBy("before").rangeBetween(0, min_words - 1)
@@ -42,17 +47,22 @@ def _sequences(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _ranked(suffixes: DataFrame, by: list[str]) -> DataFrame:
-    """suffixes with their rank by the columns given; those of a unique rank leave.
+def _ranks(values: DataFrame) -> DataFrame:
+    """Every distinct row that occurs more than once, with a new_rank in sorted order.
 
     Distinct values are counted before they are sorted, so a very common one
     is a single row. Row ids increase along the sorted partitions and serve
     as ranks; they are stored, since they hold within one evaluation only.
     """
-    repeated = suffixes.groupBy(*by).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    ranks = store(repeated.select(*[F.col(c).alias(f"by_{c}") for c in by]).orderBy(*[f"by_{c}" for c in by]).withColumn("new_rank", F.monotonically_increasing_id()), "line-ranks")
+    repeated = values.groupBy(*values.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return store(repeated.select(*[F.col(c).alias(f"by_{c}") for c in values.columns]).orderBy(*[f"by_{c}" for c in values.columns]).withColumn("new_rank", F.monotonically_increasing_id()), "line-ranks")
+
+
+def _ranked(suffixes: DataFrame, by: list[str], ranks: DataFrame | None = None) -> DataFrame:
+    """suffixes with their rank by the columns given; those of a unique rank leave."""
     same = [F.col(c).eqNullSafe(F.col(f"by_{c}")) for c in by]
-    return store(suffixes.join(ranks, same).select("seq", "at", "line", "last", "depth", "full", F.col("new_rank").alias("rank")), "line-suffixes")
+    ranked = suffixes.join(ranks or _ranks(suffixes.select(*by)), same)
+    return store(ranked.select("seq", "at", "line", "last", "depth", "full", F.col("new_rank").alias("rank")), "line-suffixes")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -63,7 +73,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     runs. The first of equal runs, by doc_id, text hash and line, is the
     original and is not returned.
     """
-    suffixes = _ranked(_sequences(docs, min_words).withColumn("way", F.col("seq.way")), ["way", "id1", "id2"])
+    texts = _lines(docs)
+    # Lines are counted once, and both ways of reading get ranks of their own.
+    ranks = _ranks(texts.select(F.explode("lines").alias("l")).select("l.id1", "l.id2"))
+    ranks = ranks.select("by_id1", "by_id2", F.explode(F.array(F.lit(1), F.lit(-1))).alias("by_way"), "new_rank").withColumn("new_rank", 2 * F.col("new_rank") + (F.col("by_way") > 0).cast("long"))
+    suffixes = _ranked(_sequences(texts, min_words).withColumn("way", F.col("seq.way")), ["way", "id1", "id2"], ranks)
     known = 1
     # Every line kept holds a word, so depth is at most min_words and so are the lines to compare.
     while known < min_words:
@@ -72,11 +86,14 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
         pairs = suffixes.withColumn("step", step).join(there, (F.col("seq") == F.col("next_seq")) & (F.col("at") + F.col("step") == F.col("next_at")), "left")
         # A suffix that must go on but whose continuation is unique repeats nothing.
         pairs = pairs.where("step is null or next_rank is not null")
-        suffixes = _ranked(pairs, ["rank", "next_rank"])
+        # Runs of unequal depth go on at unequal steps and are not the same.
+        suffixes = _ranked(pairs, ["rank", "step", "next_rank"])
         known *= 2
     runs = suffixes.where("full").select("rank", F.col("seq.doc").alias("doc"), F.least("line", "last").alias("first"), F.greatest("line", "last").alias("last"))
-    originals = runs.groupBy("rank").agg(F.min(F.struct("doc", "first")).alias("original"))
-    return runs.join(originals, "rank").where(F.struct("doc", "first") != F.col("original")).select("doc", "first", "last")
+    originals = runs.groupBy("rank").agg(F.min(F.struct("doc", "first", "last")).alias("original"))
+    # Where a passage repeats on the spot, copies overlap the original; its own lines stay.
+    beyond = F.when(F.col("doc") == F.col("original.doc"), F.greatest("first", F.col("original.last") + 1)).otherwise(F.col("first"))
+    return runs.join(originals, "rank").select("doc", beyond.alias("first"), "last").where("first <= last")
 
 
 def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
