@@ -34,7 +34,7 @@ def test_log_with_only_a_half_written_batch_is_empty(spark, tmp_path):
 
 def test_stream_reads_a_replaced_input(spark, tmp_path):
     for scale in ("sf0.001", "sf0.01"):
-        shutil.copy(os.path.join(scale_dir(scale), "span_log.parquet"), tmp_path / "span_log.parquet")
+        shutil.copyfile(os.path.join(scale_dir(scale), "span_log.parquet"), tmp_path / "span_log.parquet")
         counts = stream_jobs.stream_status_counts(spark, str(tmp_path))
         assert counts.agg(F.sum(counts.columns[-1])).first()[0] == span_jobs.trace_audit(spark, str(tmp_path)).count()
 
