@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from spanaudit.llm.storage import store
 
 
+def _line_id(line: F.Column) -> list[F.Column]:
+    """Two hashes: 128 bits keep different lines apart in any corpus."""
+    return [F.xxhash64(line).alias("id1"), F.xxhash64(F.lit(7), line).alias("id2")]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """doc (id and text hash) and its lines that aren't blank, each with its number, id and number of words."""
-    # Two hashes are a line's id: 128 bits keep different lines apart in any corpus.
-    ids = F.transform(
-        F.split("text", "\n"),
-        lambda x, i: F.struct(i.alias("line"), F.xxhash64(x).alias("id1"), F.xxhash64(F.lit(7), x).alias("id2"), F.size(F.split(F.trim(x), r"\s+")).alias("words"), (F.trim(x) == "").alias("blank")),
-    )
+    ids = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), *_line_id(x), F.regexp_count(x, F.lit(r"\S+")).alias("words"), (F.trim(x) == "").alias("blank")))
     return docs.where("text is not null").select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("twin")).alias("doc"), F.filter(ids, lambda x: ~x.blank).alias("lines"))
 
 
@@ -75,7 +76,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     texts = _lines(docs)
     # Lines are counted once, and both ways of reading get ranks of their own.
-    ranks = _ranks(texts.select(F.explode("lines").alias("l")).select("l.id1", "l.id2"))
+    ranks = _ranks(docs.select(F.explode(F.split("text", "\n")).alias("line")).where(F.trim("line") != "").select(*_line_id(F.col("line"))))
     ranks = ranks.select("by_id1", "by_id2", F.explode(F.array(F.lit(1), F.lit(-1))).alias("by_way"), "new_rank").withColumn("new_rank", 2 * F.col("new_rank") + (F.col("by_way") > 0).cast("long"))
     suffixes = _ranked(_sequences(texts, min_words).withColumn("way", F.col("seq.way")), ["way", "id1", "id2"], ranks)
     known = 1
