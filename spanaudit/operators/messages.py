@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanaudit.functions import body_flag, span_time_text, trace_id_b64
+from spanaudit.functions.variants import is_object, parse_objects
 from spanaudit.operators.config import small_side
 
 ACCEPTED_MEDIA_TYPE = "application/json"
@@ -25,9 +26,6 @@ REASON_BODY = "bad_body"
 # the source span and k = target_id for a target span.
 SEQ_STRIDE = 1 << 20
 
-_OBJECT_PROBE = "struct<_corrupt_record:string>"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 
 def trim_ws(c: Column) -> Column:
     """Trim spaces, tabs and line breaks at both ends."""
@@ -39,8 +37,7 @@ def _tag(key: str, value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    probe = F.from_json(text, _OBJECT_PROBE, _JSON_OPTIONS)
-    return F.coalesce(text.isNotNull() & probe.isNotNull() & probe["_corrupt_record"].isNull(), F.lit(False))
+    return is_object(parse_objects(text), text)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from spanaudit import schemas
 from spanaudit.functions import parse_span_time, trace_id_hex
+from spanaudit.functions.variants import is_object, parse_objects, text_at, value_at
 from spanaudit.session import configure
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 REASON_BAD_JSON = "bad_json"
 REASON_BAD_TRACE_ID = "bad_trace_id"
 REASON_NULL_STAGE = "null_stage"
@@ -26,42 +25,27 @@ REJECT_REASONS = (REASON_BAD_JSON, REASON_BAD_TRACE_ID, REASON_NULL_STAGE, REASO
 
 
 def _decode(raw: DataFrame) -> DataFrame:
-    """Add `_span`: the span value decoded into the fields the audit uses.
+    """Add `_span`: the fields of the span value that the audit uses, null if the value is no JSON object.
 
-    The typed decoding handles well-formed spans. A JSON object whose tags or
-    process have another shape fails it; only such records are decoded again
-    with every field as text, so they still count as decoded spans (without
-    tags). The typed decoding is its own projection so it runs once per row.
+    Fields that must be text are null when they hold anything else. A tag that
+    is not an object has neither key nor value; numbers in tags become text.
     """
-    value = F.col("value")
-    strict = F.col("_strict")
-    lenient = F.from_json(value, schemas.SPAN_JSON_LENIENT, JSON_OPTIONS)
-    typed = F.struct(
-        F.lit(True).alias("ok"),
-        strict["traceId"].alias("trace_b64"),
-        strict["spanId"].alias("span_id"),
-        strict["operationName"].alias("operation_name"),
-        strict["process"]["serviceName"].alias("service_name"),
-        strict["startTime"].alias("start_time_text"),
-        strict["duration"].alias("duration_text"),
-        strict["tags"].alias("tags"),
+    tags = F.transform(
+        value_at("_json", ".tags", "array<variant>"),
+        lambda t: F.struct(F.try_variant_get(t, "$.key", "string").alias("key"), F.try_variant_get(t, "$.vStr", "string").alias("vStr")),
     )
-    loose = F.struct(
-        lenient["_corrupt_record"].isNull().alias("ok"),
-        lenient["traceId"].alias("trace_b64"),
-        lenient["spanId"].alias("span_id"),
-        lenient["operationName"].alias("operation_name"),
-        F.get_json_object(lenient["process"], "$.serviceName").alias("service_name"),
-        lenient["startTime"].alias("start_time_text"),
-        lenient["duration"].alias("duration_text"),
-        F.lit(None).cast(schemas.TAGS).alias("tags"),
-    )
-    cols = list(raw.columns)
-    return (
-        raw.select(*cols, F.from_json(value, schemas.SPAN_JSON, JSON_OPTIONS).alias("_strict"))
-        .select(*cols, F.when(value.isNull(), F.lit(None))
-                .when(strict["_corrupt_record"].isNull(), typed).otherwise(loose).alias("_span"))
+    span = F.struct(
+        F.lit(True).alias("ok"),
+        text_at("_json", ".traceId").alias("trace_b64"),
+        text_at("_json", ".spanId").alias("span_id"),
+        text_at("_json", ".operationName").alias("operation_name"),
+        text_at("_json", ".process.serviceName").alias("service_name"),
+        text_at("_json", ".startTime").alias("start_time_text"),
+        text_at("_json", ".duration").alias("duration_text"),
+        tags.alias("tags"),
     )
+    parsed = raw.withColumn("_json", parse_objects("value"))
+    return parsed.select(*raw.columns, F.when(is_object("_json", "value"), span).alias("_span"))
 
 
 def emit_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:

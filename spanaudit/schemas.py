@@ -76,32 +76,6 @@ TABLES = {
 TAG = T.StructType([T.StructField("key", T.StringType()), T.StructField("vStr", T.StringType())])
 TAGS = T.ArrayType(TAG)
 
-# The fields of a span value that the audit reads. Numbers given for string
-# fields (such as a numeric vStr) decode as their JSON text.
-SPAN_JSON = T.StructType([
-    T.StructField("traceId", T.StringType()),
-    T.StructField("spanId", T.StringType()),
-    T.StructField("operationName", T.StringType()),
-    T.StructField("startTime", T.StringType()),
-    T.StructField("duration", T.StringType()),
-    T.StructField("tags", TAGS),
-    T.StructField("process", T.StructType([T.StructField("serviceName", T.StringType())])),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-
-# Fallback decoding for objects whose tags or process have an unexpected
-# shape: every top-level field as raw text, so the record still decodes.
-SPAN_JSON_LENIENT = T.StructType([
-    T.StructField("traceId", T.StringType()),
-    T.StructField("spanId", T.StringType()),
-    T.StructField("operationName", T.StringType()),
-    T.StructField("startTime", T.StringType()),
-    T.StructField("duration", T.StringType()),
-    T.StructField("tags", T.StringType()),
-    T.StructField("process", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-
 # -- audit records ----------------------------------------------------------
 
 TARGET_STATE = T.StructType([T.StructField("system", T.StringType()), T.StructField("state", T.StringType())])
@@ -120,6 +94,8 @@ AUDIT_RECORD = T.StructType([
     T.StructField("updateTimestamp", T.TimestampType()),
 ])
 AUDIT_COLUMNS = [f.name for f in AUDIT_RECORD.fields]
+# Current records as stored for searches, partitioned by the date they started.
+AUDIT_SNAPSHOT = T.StructType([*AUDIT_RECORD.fields, T.StructField("start_date", T.DateType())])
 
 # Audit document as published: the same fields, timestamps as text.
 AUDIT_DOCUMENT = T.StructType([
@@ -133,7 +109,6 @@ AUDIT_DOCUMENT = T.StructType([
     T.StructField("error", T.StringType()),
     T.StructField("startTimestamp", T.StringType()),
     T.StructField("updateTimestamp", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 # Audit event: one audit span with its tags pivoted into record fields.
