@@ -34,6 +34,10 @@ def _decode(raw: DataFrame) -> DataFrame:
         value_at("_json", ".tags", "array<variant>"),
         lambda t: F.struct(F.try_variant_get(t, "$.key", "string").alias("key"), F.try_variant_get(t, "$.vStr", "string").alias("vStr")),
     )
+    parents = F.transform(
+        value_at("_json", ".references", "array<variant>"),
+        lambda r: F.struct(F.try_variant_get(r, "$.traceId", "string").alias("trace_b64"), F.try_variant_get(r, "$.spanId", "string").alias("span_id")),
+    )
     span = F.struct(
         F.lit(True).alias("ok"),
         text_at("_json", ".traceId").alias("trace_b64"),
@@ -43,6 +47,7 @@ def _decode(raw: DataFrame) -> DataFrame:
         text_at("_json", ".startTime").alias("start_time_text"),
         text_at("_json", ".duration").alias("duration_text"),
         tags.alias("tags"),
+        parents.alias("parents"),
     )
     parsed = raw.withColumn("_json", parse_objects("value"))
     return parsed.select(*raw.columns, F.when(is_object("_json", "value"), span).alias("_span"))

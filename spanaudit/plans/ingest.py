@@ -67,6 +67,7 @@ def ingest_frame(raw: DataFrame, fail_fast: bool = False) -> tuple[DataFrame, Ob
         F.col("span.start_time_text").alias("start_time_text"),
         F.col("span.duration_text").alias("duration_text"),
         F.col("span.tags").alias("tags"),
+        F.col("span.parents").alias("parents"),
         "is_json", "is_audit",
         F.xxhash64("value").alias("value_hash"),
         F.hash("value").alias("value_hash2"),
@@ -144,6 +145,11 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("spanTime").alias("span_time"), "duration_text", "tags", "is_audit")
 
 
+def linked_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded span with the spans it refers to as its parents."""
+    path = span_table(spark, data_dir).path
+    return spark.read.parquet(path).where(F.col("is_json")).select("seq", "trace_b64", "span_id", "service_name", "parents")
+
 
 _audits: dict[tuple, str] = {}
 

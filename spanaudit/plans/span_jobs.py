@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanaudit.operators import merge, reports
+from spanaudit.operators import dependencies, merge, reports, timelines
 from spanaudit.operators.publish import audit_documents
 from spanaudit.operators.config import small_side
 from spanaudit.operators.history import audit_history as history_of
@@ -112,6 +112,21 @@ def service_span_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.service_span_volume(ingest.decoded(spark, data_dir))
 
 
+def service_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which service calls which, with the number of calls and traces."""
+    return dependencies.service_calls(ingest.linked_spans(spark, data_dir))
+
+
+def target_outages(spark: SparkSession, data_dir: str, min_traces: int = 2) -> DataFrame:
+    """Periods in which a target failed every delivery it reported."""
+    return timelines.target_outages(ingest.events(spark, data_dir), min_traces)
+
+
+def trace_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest silence within each trace."""
+    return timelines.trace_gaps(ingest.events(spark, data_dir))
+
+
 def late_span_report(spark: SparkSession, data_dir: str, threshold_seconds: float = 3600.0) -> DataFrame:
     return reports.late_spans(ingest.events_with_arrival(spark, data_dir), threshold_seconds)
 

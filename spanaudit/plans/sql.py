@@ -219,6 +219,53 @@ FROM classified
 WHERE is_json AND trace_b64 IS NOT NULL AND span_id IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 2"""
 
+SERVICE_DEPENDENCIES_SQL = """
+WITH spans AS (
+  SELECT json_extract_string(value, '$.traceId') AS trace, json_extract_string(value, '$.spanId') AS span,
+         json_extract_string(value, '$.process.serviceName') AS service,
+         json_extract(value, '$.references[*]') AS refs, seq
+  FROM span_log
+  WHERE coalesce(try(json_type(value)) = 'OBJECT', false) AND json_type(value, '$.traceId') = 'VARCHAR'
+    AND json_type(value, '$.spanId') = 'VARCHAR' AND json_type(value, '$.process.serviceName') = 'VARCHAR'
+),
+one AS (SELECT * FROM spans QUALIFY row_number() OVER (PARTITION BY trace, span ORDER BY seq) = 1),
+links AS (
+  SELECT DISTINCT trace, span, service, json_extract_string(ref, '$.traceId') AS parent_trace,
+         json_extract_string(ref, '$.spanId') AS parent_span
+  FROM (SELECT trace, span, service, unnest(refs) AS ref FROM one)
+)
+SELECT p.service AS parent_service, c.service AS child_service, count(*) AS calls, count(DISTINCT c.trace) AS traces
+FROM links c JOIN one p ON p.trace = c.parent_trace AND p.span = c.parent_span
+WHERE p.service <> c.service GROUP BY 1, 2"""
+
+TARGET_OUTAGES_SQL = "WITH " + SPAN_CLASSIFIED_CTE + """,
+r AS (
+  SELECT lower(targetSystem) AS target_system, spanTime, seq, traceID, upper(status) = 'END' AS ended FROM events
+  WHERE targetSystem IS NOT NULL AND spanTime IS NOT NULL AND upper(status) IN ('END', 'ERROR')
+),
+s AS (
+  SELECT *, count(*) FILTER (WHERE ended) OVER w AS series, min(CASE WHEN ended THEN spanTime END) OVER later AS next_end FROM r
+  WINDOW w AS (PARTITION BY target_system ORDER BY spanTime, seq),
+         later AS (PARTITION BY target_system ORDER BY spanTime, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)
+SELECT target_system, arg_min(seq, (spanTime, seq)) AS first_seq, min(spanTime) AS started_at, min(next_end) AS ended_at,
+       count(*) AS failures, count(DISTINCT traceID) AS traces
+FROM s WHERE NOT ended GROUP BY target_system, series HAVING count(DISTINCT traceID) >= 2"""
+
+TRACE_GAP_REPORT_SQL = "WITH " + SPAN_CLASSIFIED_CTE + """,
+g AS (
+  SELECT traceID, spanTime, lead(spanTime) OVER (PARTITION BY traceID ORDER BY spanTime) AS next FROM events
+  WHERE spanTime IS NOT NULL
+),
+best AS (
+  SELECT traceID, count(*) AS events,
+         first({'s': spanTime, 'e': next} ORDER BY next - spanTime DESC NULLS LAST, spanTime) AS gap
+  FROM g GROUP BY 1
+)
+SELECT traceID, events, CASE WHEN events > 1 THEN epoch_us(gap.e - gap.s) / 1e6 END AS longest_gap_seconds,
+       CASE WHEN events > 1 THEN gap.s END AS gap_start, CASE WHEN events > 1 THEN gap.e END AS gap_end
+FROM best"""
+
 STREAM_RESUME_SQL = """
 WITH resume AS (
   SELECT kafka_partition, arg_max(committed_offset, (committed_at, commit_id)) AS resume_offset
@@ -322,6 +369,9 @@ SELECT * FROM docs
 WHERE startTimestamp >= TIMESTAMP '2024-05-08 00:00:00' AND startTimestamp < TIMESTAMP '2024-05-09 00:00:00'
   AND status = 'ERROR'"""
 
+AUDIT_INDEX_SNAPSHOT_SQL = "WITH " + CURRENT_DOCS_CTE + """
+SELECT *, CAST(startTimestamp AS DATE) AS start_date FROM docs"""
+
 STATUS_REGRESSIONS_SQL = "WITH " + CURRENT_DOCS_CTE + """,
 v AS (SELECT trace_id, kafka_offset, upper(json_extract_string(value, '$.status')) AS s FROM valid),
 per AS (
@@ -568,6 +618,10 @@ BY_QUERY = {
     "resent_spans": RESENT_SPANS_SQL,
     "stream_resume": STREAM_RESUME_SQL,
     "consumer_lag": CONSUMER_LAG_SQL,
+    "service_dependencies": SERVICE_DEPENDENCIES_SQL,
+    "target_outages": TARGET_OUTAGES_SQL,
+    "trace_gap_report": TRACE_GAP_REPORT_SQL,
+    "audit_index_snapshot": AUDIT_INDEX_SNAPSHOT_SQL,
     "audit_index_upsert": AUDIT_INDEX_UPSERT_SQL,
     "failed_messages": FAILED_MESSAGES_SQL,
     "target_outcomes": TARGET_OUTCOMES_SQL,
