@@ -640,6 +640,7 @@ BY_QUERY = {
     "request_reconciliation": REQUEST_RECONCILIATION_SQL,
     "event_time_audit": EVENT_TIME_AUDIT_SQL,
     "stream_trace_audit": TRACE_AUDIT_SQL,
+    "stream_span_index": TRACE_AUDIT_SQL,
     "incremental_audit_merge": TRACE_AUDIT_SQL,
     "stream_dedup_trace_audit": STREAM_DEDUP_TRACE_AUDIT_SQL,
     "stream_status_counts": STREAM_STATUS_COUNTS_SQL,
