@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanaudit.llm.storage import store
 from spanaudit.llm.words import LOWER, chunks
 
 #: Characters of a q-gram: eight bytes make one 64-bit integer.
@@ -110,14 +112,17 @@ class ItemIndex:
         width = self.edits[item] + 1
         # Diagonals are counted from where the text begins, shifted to stay positive.
         band = (np.repeat(at - offsets[text], times) - self.place[posting] + (1 << 20) * width) // width
-        keys = np.stack([np.repeat(text, times), item, band])
-        if keys.shape[1] == 0:
+        if not len(band):
             return []
-        key = (keys[0] * len(self.texts) + keys[1] << 33) + keys[2]
-        key, count = np.unique(key, return_counts=True)
-        after = np.zeros(len(key), np.int64)
-        after[:-1] = np.where(key[1:] == key[:-1] + 1, count[1:], 0)
-        owner, band = key >> 33, key & ((1 << 33) - 1)
+        # Text and item, and the band, are sorted as separate keys: together they need more than 64 bits.
+        owner = np.repeat(text, times) * len(self.texts) + item
+        order = np.lexsort((band, owner))
+        owner, band = owner[order], band[order]
+        begins = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (band[1:] != band[:-1])))
+        count = np.diff(np.append(begins, len(band)))
+        owner, band = owner[begins], band[begins]
+        after = np.zeros(len(band), np.int64)
+        after[:-1] = np.where((owner[1:] == owner[:-1]) & (band[1:] == band[:-1] + 1), count[1:], 0)
         text, item = np.divmod(owner, len(self.texts))
         good = count + after >= self.least[item]
         # A band whose right neighbour holds all the rest stands for both.
@@ -168,14 +173,15 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, edit_share: float
     found = None
     for number in range(blocks):
         items = [(r.item_id, r.text) for r in benchmark.where(block == number).select("item_id", "text").distinct().collect()]
-        part = _search(docs, ItemIndex.build(items, edit_share))
+        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex.build(items, edit_share))
+        # One block is held at a time, however large the benchmark is.
+        part = store(_search(docs, shared), "benchmark-matches")
+        shared.unpersist()
         found = part if found is None else found.union(part)
     return found
 
 
-def _search(docs: DataFrame, items: ItemIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
+def _search(docs: DataFrame, shared: Broadcast) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
