@@ -113,7 +113,7 @@ def deliveries(requests: DataFrame, adapters: DataFrame, targets: DataFrame, fil
         (outcome == F.lit("END")).alias("delivered"),
         F.when(outcome == F.lit("ERROR"), F.concat(F.lit("flag "), F.col("fail_flag"))).alias("reason"),
         filtered.alias("filtered"),
-        "received_at", "body", "fail_flag", "source_system",
+        "received_at", "body", "fail_flag", "source_system", "product_id",
     )
 
 

@@ -133,6 +133,10 @@ def events_with_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_kind(spark, data_dir, KIND_EVENT).select(*schemas.AUDIT_EVENT_COLUMNS, "arrival_ts")
 
 
+def events_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_kind(spark, data_dir, KIND_EVENT).select(*schemas.AUDIT_EVENT_COLUMNS, "tags")
+
+
 def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_kind(spark, data_dir, KIND_REJECT).select("seq", "value", "reason")
 

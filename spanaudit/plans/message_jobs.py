@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanaudit.operators import failure_model, merge, messages
+from spanaudit.operators import failure_model, merge, messages, recovery
 from spanaudit.operators.spans import audit_events
-from spanaudit.plans import span_jobs
+from spanaudit.plans import ingest, span_jobs
 from spanaudit.session import new_work_dir, use_utc
 from spanaudit.sources import read_table
+from spanaudit.sources.tables import write_split
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -19,15 +20,16 @@ def _inputs(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, "delivery_targets"))
 
 
-def message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request with accepted and the first failing reason."""
+def message_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every request with the first failing reason, from the tables accepted=true and accepted=false written to folder."""
     requests, _, _ = _inputs(spark, data_dir)
-    return messages.validate_requests(requests)
+    return write_split(messages.validate_requests(requests), folder or new_work_dir(spark, "requests"), "accepted")
 
 
-def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Accepted messages appended to a folder per topic, and read from there."""
     requests, adapters, _ = _inputs(spark, data_dir)
-    return messages.publish_messages(requests, adapters)
+    return write_split(messages.publish_messages(requests, adapters), folder or new_work_dir(spark, "topics"), "topic")
 
 
 def source_start_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +37,19 @@ def source_start_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.start_spans(requests, adapters)
 
 
-def sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_delivery(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every delivery, from the tables delivered=true and delivered=false (with reasons) written to folder."""
     requests, adapters, targets = _inputs(spark, data_dir)
-    return messages.deliveries(requests, adapters, targets).select(
+    outcomes = messages.deliveries(requests, adapters, targets).select(
         "request_id", "target_id", "target_system", "traceID", "outcome", "delivered", "reason")
+    return write_split(outcomes, folder or new_work_dir(spark, "deliveries"), "delivered")
 
 
-def write_deliveries(deliveries: DataFrame, delivered_path: str, failed_path: str) -> None:
-    """Write delivered and failed deliveries to separate tables (failed rows carry their reason)."""
-    deliveries.where("delivered").write.mode("overwrite").parquet(delivered_path)
-    deliveries.where("NOT delivered").write.mode("overwrite").parquet(failed_path)
+def redelivery_list(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Messages to send again, from the tables per target_id written to folder."""
+    requests, adapters, targets = _inputs(spark, data_dir)
+    due = recovery.redeliveries(messages.deliveries(requests, adapters, targets), ingest.events(spark, data_dir))
+    return write_split(due, folder or new_work_dir(spark, "redeliveries"), "target_id")
 
 
 def message_filter_out(spark: SparkSession, data_dir: str, enabled: bool = False) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanaudit.operators import dependencies, merge, reports, timelines
+from spanaudit.operators import dependencies, merge, recovery, reports, timelines
 from spanaudit.operators.publish import audit_documents
 from spanaudit.operators.config import small_side
 from spanaudit.operators.history import audit_history as history_of
 from spanaudit.plans import ingest
-from spanaudit.session import use_utc
+from spanaudit.session import new_work_dir, use_utc
 from spanaudit.sources import read_table
 
 AUDIT_SEARCH_DEFAULTS = {"start": "2024-05-08T00:00:00Z", "end": "2024-05-09T00:00:00Z", "status": "ERROR"}
@@ -44,14 +44,20 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "metric string, value bigint")
 
 
-def trace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_audit(spark: SparkSession, data_dir: str, error_tag: str | None = None) -> DataFrame:
     """One audit record per trace, merged in arrival order.
 
+    With an error_tag, `error` holds the trace's last text under that tag;
+    else it is null.
+
     The merge runs once per application over the audit event table and
     writes the current audit table; this and every report over records read
     that table.
     """
-    return spark.read.parquet(ingest.audit_table(spark, data_dir))
+    records = spark.read.parquet(ingest.audit_table(spark, data_dir))
+    if error_tag is None:
+        return records
+    return recovery.fill_errors(records, recovery.with_error(ingest.events_with_tags(spark, data_dir), error_tag))
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +70,11 @@ def event_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_traces_by_event_time(ingest.events(spark, data_dir))
 
 
-def audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit records encoded as JSON documents keyed by trace id."""
-    return audit_documents(trace_audit(spark, data_dir))
+def audit_publish(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """Audit records as JSON documents keyed by trace id, appended to a topic folder (default: a new one) and read from it."""
+    topic = topic or new_work_dir(spark, "audit-topic")
+    write_audit_topic(audit_documents(trace_audit(spark, data_dir)), topic)
+    return spark.read.parquet(topic)
 
 
 def write_audit_topic(documents: DataFrame, path: str) -> None:
@@ -127,6 +135,16 @@ def trace_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.trace_gaps(ingest.events(spark, data_dir))
 
 
+def failure_causes(spark: SparkSession, data_dir: str, error_tag: str = "error.stack") -> DataFrame:
+    """Why deliveries fail: failures per target and first line of the error text."""
+    return recovery.failure_causes(recovery.with_error(ingest.events_with_tags(spark, data_dir), error_tag))
+
+
+def target_product_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each target system holds of each product, and whether that is outdated."""
+    return recovery.target_product_state(ingest.events(spark, data_dir))
+
+
 def late_span_report(spark: SparkSession, data_dir: str, threshold_seconds: float = 3600.0) -> DataFrame:
     return reports.late_spans(ingest.events_with_arrival(spark, data_dir), threshold_seconds)
 

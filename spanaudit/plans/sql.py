@@ -472,6 +472,44 @@ UNION ALL
 SELECT a.traceID, 'no_request', NULL, a.status
 FROM audit a WHERE a.productId IS NOT NULL AND a.traceID NOT IN (SELECT traceID FROM r)"""
 
+FAILURE_CAUSES_SQL = "WITH " + SPAN_CLASSIFIED_CTE + """,
+f AS (
+  SELECT lower(e.targetSystem) AS target_system, e.traceID,
+         regexp_extract(list_filter(c.tags, lambda t: lower(t.key) = 'error.stack')[-1].vStr, '^[^\\r\\n]*') AS cause
+  FROM events e JOIN classified c USING (seq) WHERE upper(e.status) = 'ERROR'
+)
+SELECT target_system, cause, count(*) AS failures, count(DISTINCT traceID) AS traces FROM f GROUP BY 1, 2"""
+
+REDELIVERY_LIST_SQL = "WITH " + REQUESTS_CTE + ", " + SPAN_CLASSIFIED_CTE + """,
+last AS (
+  SELECT traceID, lower(targetSystem) AS system, arg_max(status, seq) AS status FROM events
+  WHERE status IS NOT NULL AND targetSystem IS NOT NULL GROUP BY 1, 2
+)
+SELECT d.request_id, d.target_id, d.target_system, d.traceID,
+       CASE WHEN last.status IS NULL THEN 'missing' ELSE 'failed' END AS cause, a.product_id, a.body AS value
+FROM deliveries d JOIN accepted a USING (request_id)
+LEFT JOIN last ON last.traceID = d.traceID AND last.system = lower(d.target_system)
+WHERE d.traceID IS NOT NULL AND (last.status IS NULL OR upper(last.status) = 'ERROR')"""
+
+TARGET_PRODUCT_STATE_SQL = "WITH " + TRACE_AUDIT_CTE + """,
+sent AS (SELECT traceID, min(startTimestamp) AS sent_at FROM events GROUP BY 1),
+d AS (
+  SELECT e.traceID, lower(e.targetSystem) AS target_system, max(CASE WHEN upper(e.status) = 'END' THEN e.spanTime END) AS ended_at
+  FROM events e WHERE e.targetSystem IS NOT NULL GROUP BY 1, 2
+),
+s AS (
+  SELECT a.productId, d.*, sent.sent_at FROM d JOIN audit a USING (traceID) JOIN sent USING (traceID)
+  WHERE a.productId IS NOT NULL AND sent.sent_at IS NOT NULL
+),
+p AS (
+  SELECT productId, target_system, count(*) AS messages,
+         first({'t': traceID, 's': sent_at} ORDER BY sent_at DESC, traceID DESC) AS newest,
+         first({'t': traceID, 's': sent_at} ORDER BY ended_at DESC, sent_at DESC, traceID DESC) FILTER (WHERE ended_at IS NOT NULL) AS held
+  FROM s GROUP BY 1, 2
+)
+SELECT productId, target_system, messages, newest.t AS newest_traceID, newest.s AS newest_sent_at,
+       held.t AS held_traceID, held.s AS held_sent_at, coalesce(held.s < newest.s, true) AS stale FROM p"""
+
 STREAM_STATUS_COUNTS_SQL = "WITH " + TRACE_AUDIT_CTE + """
 SELECT status, count(*) AS traces FROM audit GROUP BY status"""
 
@@ -618,6 +656,9 @@ BY_QUERY = {
     "resent_spans": RESENT_SPANS_SQL,
     "stream_resume": STREAM_RESUME_SQL,
     "consumer_lag": CONSUMER_LAG_SQL,
+    "failure_causes": FAILURE_CAUSES_SQL,
+    "redelivery_list": REDELIVERY_LIST_SQL,
+    "target_product_state": TARGET_PRODUCT_STATE_SQL,
     "service_dependencies": SERVICE_DEPENDENCIES_SQL,
     "target_outages": TARGET_OUTAGES_SQL,
     "trace_gap_report": TRACE_GAP_REPORT_SQL,

@@ -63,3 +63,9 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(spark, path))
+
+
+def write_split(df: DataFrame, folder: str, by: str) -> DataFrame:
+    """Appends df to a table per value of the column `by`, in folders <by>=<value>, in one pass; returns what the folder holds."""
+    df.write.mode("append").partitionBy(by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
