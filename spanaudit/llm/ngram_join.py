@@ -171,9 +171,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = _sets(docs, words, percent)
     full = sets.where("n_shingles > 0")
     # Equal sets are one node from here on.
-    nodes = store(full.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"), F.first("wide").alias("wide")), "shingle-nodes")
-    single = full.join(nodes.select("node", "doc_id"), [full["node"] == nodes["node"], full["doc_id"].eqNullSafe(nodes["doc_id"])], "left_semi")
-    met = single.select(F.explode("heads").alias("element"), "node", "n_shingles").repartition("element")
+    first = [F.first(c).alias(c) for c in ("bits", "wide", "heads")]
+    nodes = store(full.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), *first), "shingle-nodes")
+    met = nodes.select(F.explode("heads").alias("element"), "node", "n_shingles").repartition("element")
     shared = met.groupBy("element").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most").select("element")
     met = store(met.join(shared.hint("shuffle_hash"), "element"), "shingle-tiles")
     tiles = store(_tiles(met, percent), "shingle-tiles")
