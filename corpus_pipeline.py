@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, data_dir) and works on all rows that the one
 before it kept. run() writes every stage's result to the shared work folder
 and reads it back, so a failure later on never repeats an earlier stage.
+
+Null and empty texts pass the stages that look for copies and leaks. Rows that
+share an id are one document: where one goes, all of them do. Rows without an
+id can't be told from others by the stages that drop by id, and stay.
 """
 
 from __future__ import annotations
