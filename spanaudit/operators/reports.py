@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spanaudit.functions import first_non_null, last_non_null
 from spanaudit.operators.config import small_side
+from spanaudit.operators.percentiles import exact_percentiles
 
 
 def _ieq(c: Column | str, text: str) -> Column:
@@ -121,14 +122,13 @@ def latency_values(records: DataFrame) -> DataFrame:
 def delivery_latency(records: DataFrame) -> DataFrame:
     """Exact continuous percentiles of START-to-last-update latency per source system."""
     v = latency_values(records)
-    return v.groupBy("sourceSystem").agg(
+    totals = v.groupBy("sourceSystem").agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg("latency_ms").alias("mean_ms"),
         F.max("latency_ms").alias("max_ms"),
-        F.percentile("latency_ms", 0.5).alias("p50_ms"),
-        F.percentile("latency_ms", 0.9).alias("p90_ms"),
-        F.percentile("latency_ms", 0.99).alias("p99_ms"),
     )
+    p = exact_percentiles(v, "sourceSystem", "latency_ms", {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99})
+    return totals.join(p, totals["sourceSystem"].eqNullSafe(p["sourceSystem"])).drop(p["sourceSystem"])
 
 
 def delivery_latency_approx(records: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanaudit.operators import dependencies, merge, recovery, reports, timelines
+from spanaudit.operators import consumption, dependencies, merge, recovery, reports, timelines
 from spanaudit.operators.publish import audit_documents
 from spanaudit.operators.config import small_side
 from spanaudit.operators.history import audit_history as history_of
@@ -186,22 +186,15 @@ def resent_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _resume_offsets(spark: SparkSession, data_dir: str, group_id: str) -> DataFrame:
-    commits = read_table(spark, data_dir, "consumer_offsets").where(F.col("group_id") == F.lit(group_id))
-    return commits.groupBy("kafka_partition").agg(
-        F.max_by("committed_offset", F.struct("committed_at", "commit_id")).alias("resume_offset"))
+def stream_resume(spark: SparkSession, data_dir: str, group_id: str = "audit-ingester", folder: str | None = None) -> DataFrame:
+    """Span records a consumer group still has to read after a restart from its commits.
 
-
-def stream_resume(spark: SparkSession, data_dir: str, group_id: str = "audit-ingester") -> DataFrame:
-    """Span records a consumer group still has to read after a restart from its commits."""
+    They are written to folder and the group's new offsets after them, so the
+    next call with the same folder goes on where this one ended.
+    """
     use_utc(spark)
-    resume = _resume_offsets(spark, data_dir, group_id)
-    spans = read_table(spark, data_dir, "span_log").dropDuplicates(["seq"])
-    return (
-        spans.join(small_side(resume), "kafka_partition", "left")
-        .where(F.col("kafka_offset") >= F.coalesce(F.col("resume_offset"), F.lit(0)))
-        .select("seq", "kafka_partition", "kafka_offset", "value", "arrival_ts")
-    )
+    spans = read_table(spark, data_dir, "span_log").select("seq", "kafka_partition", "kafka_offset", "value", "arrival_ts")
+    return consumption.consume(spans, read_table(spark, data_dir, "consumer_offsets"), group_id, folder or new_work_dir(spark, "consumed"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
