@@ -6,6 +6,11 @@ whole corpus, so words used alike get vectors alike, with no labels involved.
 A document is described by the mean and the spread of its words' vectors,
 which a network of two layers turns into a probability; a temperature fitted
 on labelled documents outside the training set calibrates it.
+
+Each word has a vector of its own, in a Spark table that grows with the
+vocabulary. Texts are read once, in blocks of some megabytes. A block sends
+its distinct words to the table and gets their vectors back, so neither the
+table nor the texts ever travel whole.
 """
 
 from __future__ import annotations
@@ -14,21 +19,23 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
+from spanaudit.llm.storage import store
 from spanaudit.llm.words import SPACE, chunks, word_hashes, word_spans
 
-#: Word vectors: words share one of BUCKETS rows by their hash. The table is BUCKETS x DIMENSIONS floats (4 MB) at any corpus size.
-BUCKETS, DIMENSIONS = 1 << 15, 32
-#: Rows of the table that are summed together.
-_BLOCK = 512
+#: Length of word vectors, a power of two.
+DIMENSIONS = 32
 #: Neighbours on each side, and non-zero entries of a random vector.
 _REACH, _NONZERO = 2, 2
+#: Bytes of text after which a block is closed; its distinct words and their vectors are held by one task.
+_BLOCK_BYTES = 16 << 20
+#: Vectors are stored as whole numbers of this scale.
+_SCALE = 32_767
 #: Labelled documents that the network is fitted on, at most; those with the smallest hash of their id are taken.
 TRAINING_ROWS = 20_000
 _SEED = 20_240_506
@@ -40,76 +47,125 @@ for _first, _last in ((48, 58), (65, 91), (97, 123), (128, 256)):
     _KIND[_first:_last] = 1
 
 
-def _buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word buckets of runs of texts, and where each text's words begin."""
-    for _, offsets, data in chunks(column):
-        starts, ends, first = word_spans(_KIND[data], offsets)
-        yield (word_hashes(data, starts, ends) % np.uint64(BUCKETS)).astype(np.int64), first
+def _contexts(vocabulary: np.ndarray, words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Per word of the vocabulary, the sum of its neighbours' random vectors; words are places in the vocabulary."""
+    total = np.zeros(len(vocabulary) * DIMENSIONS, np.int32)
+    for k in range(_NONZERO):
+        bits = (vocabulary >> np.uint64(16 * k)).astype(np.int64)
+        place, sign = bits % DIMENSIONS, (1 - 2 * (bits >> 15 & 1)).astype(np.int32)
+        for step in range(1, _REACH + 1):
+            near = text[:-step] == text[step:]
+            a, b = words[:-step][near], words[step:][near]
+            np.add.at(total, a * DIMENSIONS + place[b], sign[b])
+            np.add.at(total, b * DIMENSIONS + place[a], sign[a])
+    return total
 
 
-def _random_vectors() -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(_SEED)
-    return random.integers(0, DIMENSIONS, (BUCKETS, _NONZERO)), random.choice([-1.0, 1.0], (BUCKETS, _NONZERO))
+def _pack(numbers: np.ndarray) -> bytes:
+    """Small numbers with their high bytes side by side, which compress to nearly nothing."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """The BUCKETS x DIMENSIONS table of unit word vectors, from all texts of docs.
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
-    Each task sums over its own texts first; the partial tables are added
-    block by block, in two steps, so no task adds more than a share of them.
-    """
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, sign = _random_vectors()
-        total = np.zeros(BUCKETS * DIMENSIONS)
+def _read_blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A row per text: block, row (the columns keep) and words (its distinct words and their counts);
+    and a row per block: block, vocabulary (word hashes) and contexts."""
+    schema = StructType([StructField("block", LongType()), StructField("row", docs.select(F.struct(*keep)).schema[0].dataType),
+                         *[StructField(name, BinaryType()) for name in ("words", "vocabulary", "contexts")]])
+
+    def encode(block: int, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sum(len(b) for b in batches)
+        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch in batches:
-            for words, first in _buckets(batch.column(0)):
-                text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                for step in range(1, _REACH + 1):
-                    a, b = words[:-step], words[step:]
-                    near = text[:-step] == text[step:]
-                    a, b = a[near], b[near]
-                    for k in range(_NONZERO):
-                        np.add.at(total, a * DIMENSIONS + place[b, k], sign[b, k])
-                        np.add.at(total, b * DIMENSIONS + place[a, k], sign[a, k])
-        blocks = total.astype(np.float32).reshape(-1, _BLOCK * DIMENSIONS)
-        used = np.flatnonzero(blocks.any(axis=1))
-        part = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_pydict({"block": pa.array(used, pa.int64()), "part": pa.array(np.full(len(used), part % 32), pa.int64()), "sums": pa.array([blocks[i].tobytes() for i in used], pa.binary())})
-
-    def add(key: tuple, tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(_BLOCK * DIMENSIONS, np.float32)
-        for table in tables:
-            for sums in table["sums"]:
-                total += np.frombuffer(sums, np.float32)
-        yield pd.DataFrame({"block": [key[0]], "part": [0], "sums": [total.tobytes()]})
-
-    schema = "block long, part long, sums binary"
-    sums = docs.select("text").mapInArrow(gather, schema)
-    sums = sums.groupBy("block", "part").applyInPandas(add, schema).groupBy("block").applyInPandas(add, schema)
-    vectors = np.zeros((BUCKETS // _BLOCK, _BLOCK * DIMENSIONS), np.float32)
-    for row in sums.collect():
-        vectors[row.block] = np.frombuffer(row.sums, np.float32)
-    vectors = vectors.reshape(BUCKETS, DIMENSIONS)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-
-
-def document_vectors(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
+            for _, offsets, data in chunks(batch.column(0)):
+                starts, ends, first = word_spans(_KIND[data], offsets)
+                hashes.append(word_hashes(data, starts, ends))
+                counts.append(np.diff(first))
+        text = np.repeat(np.arange(rows), np.concatenate(counts))
+        vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
+        size = max(1, len(vocabulary))
+        distinct, n = np.unique(text * size + words, return_counts=True)
+        borders = np.searchsorted(distinct, np.arange(rows + 1) * size)
+        distinct %= size
+        at = 0
+        for batch in batches:
+            packed = [_pack(np.concatenate([distinct[a:b], n[a:b]])) for a, b in zip(borders[at : at + len(batch)], borders[at + 1 : at + len(batch) + 1])]
+            none = pa.nulls(len(batch), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([block] * len(batch), pa.int64()), batch.column(1), pa.array(packed, pa.binary()), none, none], schema.names)
+            at += len(batch)
+        contexts = _contexts(vocabulary, words, text)
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.nulls(1, batches[0].column(1).type), pa.nulls(1, pa.binary()),
+                                          pa.array([vocabulary.tobytes()], pa.binary()), pa.array([contexts.tobytes()], pa.binary())], schema.names)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.column(0).nbytes
+            if size >= _BLOCK_BYTES:
+                yield from encode(block, held)
+                block, held, size = block + 1, [], 0
+        if held:
+            yield from encode(block, held)
+
+    return docs.select("text", F.struct(*keep).alias("row")).mapInArrow(read, schema)
+
+
+def word_vectors(blocks: DataFrame) -> DataFrame:
+    """word (its hash) and vector (of length _SCALE, in whole numbers) of every word in the blocks."""
+    sums = [f"s{i}" for i in range(DIMENSIONS)]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for vocabulary, contexts in zip(batch.column(0), batch.column(1)):
+                table = np.frombuffer(contexts.as_py(), np.int32).reshape(-1, DIMENSIONS)
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(vocabulary.as_py(), np.int64)), *[pa.array(np.ascontiguousarray(c)) for c in table.T]], ["word", *sums])
+
+    found = blocks.where("vocabulary is not null").select("vocabulary", "contexts").mapInArrow(rows, "word long, " + ", ".join(f"{c} int" for c in sums))
+    total = found.groupBy("word").agg(*[F.sum(c).alias(c) for c in sums])
+    length = F.sqrt(sum((F.col(c).cast("double") * F.col(c) for c in sums), F.lit(0.0)))
+    return total.withColumn("length", F.greatest(length, F.lit(1e-9))).select("word", F.array(*[F.round(F.col(c) / F.col("length") * _SCALE).cast("smallint") for c in sums]).alias("vector"))
+
+
+def _pool(texts: list[np.ndarray], vectors: np.ndarray) -> np.ndarray:
     """Per text, mean and standard deviation of its words' vectors; zeros without words."""
-    pooled = []
-    for words, first in _buckets(column):
-        count = np.diff(first)
-        out = np.zeros((len(count), 2 * DIMENSIONS), np.float32)
-        full = np.flatnonzero(count)
-        if len(full):
-            found = vectors[words]
-            n = count[full][:, None]
-            mean = np.add.reduceat(found, first[:-1][full], axis=0) / n
-            square = np.add.reduceat(found * found, first[:-1][full], axis=0) / n
-            out[full, :DIMENSIONS] = mean
-            out[full, DIMENSIONS:] = np.sqrt(np.maximum(square - mean * mean, 0))
-        pooled.append(out)
-    return np.concatenate(pooled) if pooled else np.zeros((0, 2 * DIMENSIONS), np.float32)
+    out = np.zeros((len(texts), 2 * DIMENSIONS), np.float32)
+    for i, text in enumerate(texts):
+        if len(text):
+            words, n = text.reshape(2, -1)
+            found, share = vectors[words], (n / n.sum()).astype(np.float32)
+            mean = share @ found
+            out[i, :DIMENSIONS] = mean
+            out[i, DIMENSIONS:] = np.sqrt(np.maximum(share @ (found * found) - mean * mean, 0))
+    return out
+
+
+def document_features(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """row (the columns keep) and features (float32 numbers) of every row of docs, with word vectors from all its texts."""
+    blocks = store(_read_blocks(docs, keep), "text-blocks")
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, vocabulary in zip(batch.column(0), batch.column(1)):
+                words = np.frombuffer(vocabulary.as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block.as_py())), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(words)], ["block", "place", "word"])
+
+    wanted = blocks.where("vocabulary is not null").select("block", "vocabulary").mapInArrow(places, "block long, place int, word long")
+    answers = wanted.join(word_vectors(blocks), "word").select("block", "place", "vector")
+    texts = blocks.where("words is not null").select("block", "row", "words")
+
+    def pool(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        vectors = np.zeros((len(answers), DIMENSIONS), np.float32)
+        if len(answers):
+            vectors[answers["place"].to_numpy()] = answers["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS) / np.float32(_SCALE)
+        pooled = _pool([_unpack(w.as_py()) for w in texts["words"]], vectors)
+        return pa.table({"row": texts["row"], "features": pa.array([f.tobytes() for f in pooled], pa.binary())})
+
+    schema = StructType([texts.schema["row"], StructField("features", BinaryType())])
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(pool, schema)
 
 
 @dataclass
@@ -166,44 +222,34 @@ def fit_network(x: np.ndarray, y: np.ndarray, width: int = 32, epochs: int = 40,
     return net
 
 
-def quality_scores(docs: DataFrame, corpus: DataFrame, labelled: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns keep of every row of docs, and score (0 to 1, higher: good quality likelier).
-
-    corpus gives the word vectors (its text column, all rows). labelled holds
-    the documents to learn from: text and label (0 or 1). Scores depend on
-    the text alone. Null and empty texts get the score of a text without
-    words; repeated rows are scored one by one; an empty corpus or label set
-    is no error. A column of docs named score is replaced.
-    """
-    vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(corpus))
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pooled = document_vectors(batch.column(1), vectors.value)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([row.tobytes() for row in pooled], pa.binary())], ["label", "features"])
-
-    rows = labelled.select(F.col("label").cast("long").alias("label"), "text").mapInArrow(features, "label long, features binary").collect()
-    x = np.array([np.frombuffer(r.features, np.float32) for r in rows], np.float64).reshape(-1, 2 * DIMENSIONS)
-    network = fit_network(x, np.array([r.label for r in rows], np.float64))
-    kept = docs.select(*[c for c in keep if c != "score"])
-    names = [*kept.columns, "score"]
+def _scored_rows(docs: DataFrame, labels: DataFrame, keep: Sequence[str], rows: int) -> DataFrame:
+    """row (the columns keep) and score of every row of docs, see quality_scores."""
+    described = store(document_features(docs, keep), "text-features")
+    known = labels.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
+    learnt = described.select(F.col("row.doc_id").alias("doc_id"), "features").join(F.broadcast(known.select("doc_id", F.col("label").cast("long"))), "doc_id")
+    learnt = learnt.orderBy(F.xxhash64("doc_id"), "doc_id", "label", "features").limit(rows).collect()
+    x = np.array([np.frombuffer(r.features, np.float32) for r in learnt], np.float64).reshape(-1, 2 * DIMENSIONS)
+    network = fit_network(x, np.array([r.label for r in learnt], np.float64))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = network.probabilities(document_vectors(batch.column(0), vectors.value))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores, pa.float64())], names)
+            x = np.array([np.frombuffer(f.as_py(), np.float32) for f in batch.column(1)]).reshape(-1, 2 * DIMENSIONS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probabilities(x), pa.float64())], ["row", "score"])
 
-    return docs.select(F.col("text").alias("text to score"), *[F.col(c) for c in kept.columns]).mapInArrow(score, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
+    return described.mapInArrow(score, StructType([described.schema["row"], StructField("score", DoubleType())]))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """label and text of at most rows labelled documents, those with the smallest hashed ids.
+def quality_scores(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",), rows: int = TRAINING_ROWS) -> DataFrame:
+    """The columns keep of every row of docs, and score (0 to 1, higher: good quality likelier).
 
-    labels needs doc_id and label; the ids chosen are few, so they go to the
-    documents and no text is shuffled.
+    labels holds doc_id and label (0 or 1) of documents to learn from; at most
+    rows of them are used. keep must hold doc_id. Scores depend on the text
+    alone. Null and empty texts get the score of a text without words;
+    repeated rows are scored one by one; empty docs or labels are no error.
+    A column of docs named score is replaced.
     """
-    chosen = labels.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("label", "text")
+    keep = [c for c in keep if c != "score"]
+    return _scored_rows(docs, labels, keep, rows).select("row.*", "score")
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -218,12 +264,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     never learnt from, though their words count in the word vectors.
     """
     known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    scores = quality_scores(docs, docs, labelled_texts(docs, known))
-    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return quality_scores(docs, known).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """docs without those scored under 0.5, columns as given; learns as score_documents does."""
     known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    scores = quality_scores(docs, docs, labelled_texts(docs, known), keep=docs.columns)
-    return scores.where("score >= 0.5").select(*docs.columns)
+    return _scored_rows(docs, known, docs.columns, TRAINING_ROWS).where("score >= 0.5").select("row.*")

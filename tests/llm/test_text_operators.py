@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 
 from spanaudit.llm import decontaminate, license_scan, line_dedup, ngram_join, packing, personal_data, quality, suffix_dedup, token_records
+from spanaudit.llm.words import word_hashes
 from spanaudit.llm.tokens import TextEncoder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -145,6 +146,31 @@ def test_quality_learns_and_takes_odd_rows(spark, docs, empty):
     assert quality.score_documents(empty, labels.limit(0)).count() == 0
 
 
+def test_every_word_has_its_own_vector(spark, docs):
+    texts = ["red fox runs home", "red dog runs home", "red fox", None, "", "alone"]
+    rows = [(i, t, i) for i, t in enumerate(texts)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, block long").repartition(3)
+    vectors = {r.word: np.array(r.vector) for r in quality.word_vectors(quality._read_blocks(corpus, ["doc_id"])).collect()}
+    assert len(vectors) == len({w for t in texts if t for w in t.split()})
+    lengths = sorted(round(float(np.linalg.norm(v)) / 32_767, 2) for v in vectors.values())
+    assert lengths == [0.0] + [1.0] * 5  # a word without neighbours has no direction
+
+    found = {r.row.doc_id: np.frombuffer(r.features, np.float32) for r in quality.document_features(corpus, corpus.columns).collect()}
+    assert sorted(found) == [0, 1, 2, 3, 4, 5]
+    red, fox = (vectors[h] for h in word_ids("red", "fox"))
+    assert np.allclose(found[2][: quality.DIMENSIONS], (red.astype(float) + fox) / 2 / 32_767, atol=1e-4)
+    assert not found[3].any() and not found[4].any()
+
+
+def word_ids(*texts: str) -> list[int]:
+    """Hashes of single words, as signed numbers."""
+    hashes = []
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        hashes += word_hashes(data, np.array([0]), np.array([len(data)])).view(np.int64).tolist()
+    return hashes
+
+
 def test_benchmark_items_are_found_with_edits(spark, docs, empty):
     item = words("question", 20)
     edited = item.upper().replace("QUESTION7 ", "QUESTlON7, ")
