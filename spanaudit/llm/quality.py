@@ -35,7 +35,7 @@ _REACH, _NONZERO = 2, 2
 #: Bytes of text after which a block is closed; its distinct words and their vectors are held by one task.
 _BLOCK_BYTES = 16 << 20
 #: Vectors are stored as whole numbers of this scale.
-_SCALE = 32_767
+_SCALE = 127
 #: Labelled documents that the network is fitted on, at most; those with the smallest hash of their id are taken.
 TRAINING_ROWS = 20_000
 _SEED = 20_240_506
@@ -127,7 +127,7 @@ def word_vectors(blocks: DataFrame) -> DataFrame:
     found = blocks.where("vocabulary is not null").select("vocabulary", "contexts").mapInArrow(rows, "word long, " + ", ".join(f"{c} int" for c in sums))
     total = found.groupBy("word").agg(*[F.sum(c).alias(c) for c in sums])
     length = F.sqrt(sum((F.col(c).cast("double") * F.col(c) for c in sums), F.lit(0.0)))
-    return total.withColumn("length", F.greatest(length, F.lit(1e-9))).select("word", F.array(*[F.round(F.col(c) / F.col("length") * _SCALE).cast("smallint") for c in sums]).alias("vector"))
+    return total.withColumn("length", F.greatest(length, F.lit(1e-9))).select("word", F.array(*[F.round(F.col(c) / F.col("length") * _SCALE).cast("tinyint") for c in sums]).alias("vector"))
 
 
 def _pool(texts: list[np.ndarray], vectors: np.ndarray) -> np.ndarray:
@@ -222,8 +222,16 @@ def fit_network(x: np.ndarray, y: np.ndarray, width: int = 32, epochs: int = 40,
     return net
 
 
-def _scored_rows(docs: DataFrame, labels: DataFrame, keep: Sequence[str], rows: int) -> DataFrame:
-    """row (the columns keep) and score of every row of docs, see quality_scores."""
+def quality_scores(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",), rows: int = TRAINING_ROWS) -> DataFrame:
+    """The columns keep of every row of docs, and score (0 to 1, higher: good quality likelier).
+
+    labels holds doc_id and label (0 or 1) of documents to learn from; at most
+    rows of them are used. keep must hold doc_id. Scores depend on the text
+    alone. Null and empty texts get the score of a text without words;
+    repeated rows are scored one by one; empty docs or labels are no error.
+    A column of docs named score is replaced.
+    """
+    keep = [c for c in keep if c != "score"]
     described = store(document_features(docs, keep), "text-features")
     known = labels.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     learnt = described.select(F.col("row.doc_id").alias("doc_id"), "features").join(F.broadcast(known.select("doc_id", F.col("label").cast("long"))), "doc_id")
@@ -236,20 +244,8 @@ def _scored_rows(docs: DataFrame, labels: DataFrame, keep: Sequence[str], rows:
             x = np.array([np.frombuffer(f.as_py(), np.float32) for f in batch.column(1)]).reshape(-1, 2 * DIMENSIONS)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probabilities(x), pa.float64())], ["row", "score"])
 
-    return described.mapInArrow(score, StructType([described.schema["row"], StructField("score", DoubleType())]))
-
-
-def quality_scores(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("doc_id",), rows: int = TRAINING_ROWS) -> DataFrame:
-    """The columns keep of every row of docs, and score (0 to 1, higher: good quality likelier).
-
-    labels holds doc_id and label (0 or 1) of documents to learn from; at most
-    rows of them are used. keep must hold doc_id. Scores depend on the text
-    alone. Null and empty texts get the score of a text without words;
-    repeated rows are scored one by one; empty docs or labels are no error.
-    A column of docs named score is replaced.
-    """
-    keep = [c for c in keep if c != "score"]
-    return _scored_rows(docs, labels, keep, rows).select("row.*", "score")
+    scored = described.mapInArrow(score, StructType([described.schema["row"], StructField("score", DoubleType())]))
+    return scored.select("row.*", "score")
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -268,6 +264,12 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """docs without those scored under 0.5, columns as given; learns as score_documents does."""
+    """docs without those scored under 0.5, columns as given; learns as score_documents does.
+
+    Only ids and hashes of texts go through the scoring, so texts are not
+    moved for it. Rows of one id with different texts are judged one by one.
+    """
     known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return _scored_rows(docs, known, docs.columns, TRAINING_ROWS).where("score >= 0.5").select("row.*")
+    short = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    poor = quality_scores(short, known, keep=["doc_id", "text_hash"]).where("score < 0.5").select(F.col("doc_id").alias("id of poor"), "text_hash").distinct()
+    return docs.join(poor, F.xxhash64(docs["text"]).eqNullSafe(poor["text_hash"]) & docs["doc_id"].eqNullSafe(poor["id of poor"]), "left_anti")

@@ -152,13 +152,13 @@ def test_every_word_has_its_own_vector(spark, docs):
     corpus = spark.createDataFrame(rows, "doc_id long, text string, block long").repartition(3)
     vectors = {r.word: np.array(r.vector) for r in quality.word_vectors(quality._read_blocks(corpus, ["doc_id"])).collect()}
     assert len(vectors) == len({w for t in texts if t for w in t.split()})
-    lengths = sorted(round(float(np.linalg.norm(v)) / 32_767, 2) for v in vectors.values())
+    lengths = sorted(round(float(np.linalg.norm(v)) / 127, 1) for v in vectors.values())
     assert lengths == [0.0] + [1.0] * 5  # a word without neighbours has no direction
 
     found = {r.row.doc_id: np.frombuffer(r.features, np.float32) for r in quality.document_features(corpus, corpus.columns).collect()}
     assert sorted(found) == [0, 1, 2, 3, 4, 5]
     red, fox = (vectors[h] for h in word_ids("red", "fox"))
-    assert np.allclose(found[2][: quality.DIMENSIONS], (red.astype(float) + fox) / 2 / 32_767, atol=1e-4)
+    assert np.allclose(found[2][: quality.DIMENSIONS], (red.astype(float) + fox) / 2 / 127, atol=1e-4)
     assert not found[3].any() and not found[4].any()
 
 
