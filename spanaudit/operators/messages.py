@@ -10,20 +10,22 @@ the span records the audit consumes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanaudit.functions import body_flag, span_time_text, trace_id_b64
 from spanaudit.functions.variants import is_object, parse_objects
 from spanaudit.operators.config import small_side
+from spanaudit.operators.ranking import rank_by
 
 ACCEPTED_MEDIA_TYPE = "application/json"
 REASON_CONTENT_TYPE = "bad_content_type"
 REASON_PRODUCT_ID = "missing_product_id"
 REASON_BODY = "bad_body"
 
-# Seq numbers of generated spans: request_id * SEQ_STRIDE + k, with k = 0 for
-# the source span and k = target_id for a target span.
+# Seq numbers of generated spans: n * SEQ_STRIDE + k for the n-th message in
+# request_id order, with k = 0 for the source span and k = 1, 2, ... for the
+# targets in target_id order. Ids are ranked, so they may be of any size.
 SEQ_STRIDE = 1 << 20
 
 
@@ -75,8 +77,11 @@ def publish_messages(requests: DataFrame, adapters: DataFrame) -> DataFrame:
 
 def start_spans(requests: DataFrame, adapters: DataFrame) -> DataFrame:
     """The source span of each traced accepted message: tags and start time."""
-    m = accepted_messages(requests, adapters).where(F.col("trace_id").isNotNull())
-    return m.select(
+    return _start_spans(accepted_messages(requests, adapters).where(F.col("trace_id").isNotNull()))
+
+
+def _start_spans(messages: DataFrame) -> DataFrame:
+    return messages.select(
         "request_id",
         F.lower("trace_id").alias("traceID"),
         F.array(
@@ -96,7 +101,11 @@ def deliveries(requests: DataFrame, adapters: DataFrame, targets: DataFrame, fil
     or the text true in any case), else END. With `filter_out`, a message
     whose filterOut flag is set ends with END everywhere.
     """
-    m = accepted_messages(requests, adapters).withColumn(
+    return _deliver(accepted_messages(requests, adapters), targets, filter_out)
+
+
+def _deliver(messages: DataFrame, targets: DataFrame, filter_out: bool = False) -> DataFrame:
+    m = messages.withColumn(
         "_flags", F.from_json("body", "map<string,string>", {"mode": "PERMISSIVE"})
     )
     t = targets.select("target_id", "target_system", "fail_flag", F.col("topic").alias("adapter_topic"))
@@ -127,17 +136,18 @@ def _span_json(trace_hex: Column, start: Column, tags: Column) -> Column:
 
 def request_spans(requests: DataFrame, adapters: DataFrame, targets: DataFrame) -> DataFrame:
     """Span records of the span topic's shape for the source and target spans."""
-    src = start_spans(requests, adapters).select(
+    traced = accepted_messages(requests, adapters).where(F.col("trace_id").isNotNull())
+    numbered = rank_by(traced, "request_id").withColumn("request_id", F.col("_rank")).drop("_rank")
+    src = _start_spans(numbered).select(
         (F.col("request_id") * SEQ_STRIDE).alias("seq"),
         _span_json(F.col("traceID"), F.col("startTime"), F.col("tags")).alias("value"),
         F.lit("source").alias("origin"),
     )
-    d = deliveries(requests, adapters, targets).where(F.col("traceID").isNotNull())
-    guard = F.when(F.col("target_id") < F.lit(SEQ_STRIDE), F.col("target_id")).otherwise(
-        F.raise_error(F.lit("target_id too large for span seq numbering")).cast("int"))
-    start = F.date_trunc("millisecond", "received_at") + F.make_interval(secs=F.col("target_id").cast("decimal(18,6)") / 10)
+    places = targets.select("target_id").distinct().withColumn("place", F.row_number().over(Window.orderBy("target_id")))
+    d = _deliver(numbered, targets).join(small_side(places), "target_id")
+    start = F.date_trunc("millisecond", "received_at") + F.make_interval(secs=F.col("place").cast("decimal(18,6)") / 10)
     tgt = d.select(
-        (F.col("request_id") * SEQ_STRIDE + guard).alias("seq"),
+        (F.col("request_id") * SEQ_STRIDE + F.col("place")).alias("seq"),
         _span_json(F.col("traceID"), start,
                    F.array(_tag("stage", F.lit("END")), _tag("target-system", F.col("target_system")),
                            _tag("stage", F.col("outcome")))).alias("value"),

@@ -10,7 +10,7 @@ from spanaudit.operators.spans import audit_events
 from spanaudit.plans import ingest, span_jobs
 from spanaudit.session import new_work_dir, use_utc
 from spanaudit.sources import read_table
-from spanaudit.sources.tables import write_split
+from spanaudit.sources.tables import table_path, write_split
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -58,9 +58,13 @@ def message_filter_out(spark: SparkSession, data_dir: str, enabled: bool = False
         "request_id", "target_id", "filtered", "outcome")
 
 
-def request_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_spans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Source and target spans, from the table span_log written to folder, where span_ingest reads them too."""
     requests, adapters, targets = _inputs(spark, data_dir)
-    return messages.request_spans(requests, adapters, targets)
+    spans = messages.request_spans(requests, adapters, targets)
+    path = table_path(folder or new_work_dir(spark, "request-spans"), "span_log")
+    spans.write.parquet(path)
+    return spark.read.schema(spans.schema).parquet(path)
 
 
 def request_audit(spark: SparkSession, data_dir: str) -> DataFrame:

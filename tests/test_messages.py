@@ -11,7 +11,7 @@ from spanaudit import schemas
 from spanaudit.operators import messages
 from spanaudit.operators.merge import merge_traces
 from spanaudit.operators.spans import audit_events, span_rejects
-from spanaudit.plans import message_jobs
+from spanaudit.plans import message_jobs, span_jobs
 from tests.conftest import scale_dir
 
 T0 = dt.datetime(2024, 5, 6, 10, 0, 0, 123456)
@@ -84,6 +84,20 @@ def test_generated_spans_audit_end_to_end(spark):
     assert r7.status == "START" and r7.targetState == [] and r7.updateTimestamp is None
 
 
+def test_spans_of_requests_and_targets_with_large_ids(spark, tmp_path):
+    big = 1 << 60
+    rows = {"product_requests": ([(r[0] + big, *r[1:]) for r in REQUESTS], schemas.PRODUCT_REQUESTS),
+            "source_adapters": (ADAPTERS, schemas.SOURCE_ADAPTERS),
+            "delivery_targets": ([(t[0] + 2_000_000_000, *t[1:]) for t in TARGETS], schemas.DELIVERY_TARGETS),
+            "span_log": ([], schemas.SPAN_LOG)}
+    for name, (data, schema) in rows.items():
+        spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    spans = message_jobs.request_spans(spark, str(tmp_path), f"{tmp_path}/spans").orderBy("seq").collect()
+    assert [s.origin for s in spans] == ["source", "target", "target"] * 3 + ["source"]
+    assert len({s.seq for s in spans}) == len(spans)
+    assert span_jobs.span_ingest(spark, f"{tmp_path}/spans").count() == len(spans)
+
+
 def test_request_audit_follows_delivery_rules(spark):
     d = scale_dir("sf0.01")
     audit = message_jobs.request_audit(spark, d)
