@@ -69,8 +69,10 @@ def request_spans(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: requests -> source and target spans -> audit records."""
-    spans = request_spans(spark, data_dir)
-    return merge.merge_traces(audit_events(spans, dedupe=False))
+    events = audit_events(request_spans(spark, data_dir), dedupe=False)
+    path = new_work_dir(spark, "request-events")
+    events.write.parquet(path)
+    return merge.merge_traces(spark.read.schema(events.schema).parquet(path))
 
 
 def delivery_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:

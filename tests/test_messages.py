@@ -96,6 +96,9 @@ def test_spans_of_requests_and_targets_with_large_ids(spark, tmp_path):
     assert [s.origin for s in spans] == ["source", "target", "target"] * 3 + ["source"]
     assert len({s.seq for s in spans}) == len(spans)
     assert span_jobs.span_ingest(spark, f"{tmp_path}/spans").count() == len(spans)
+    states = {r.traceID: [(e.system, e.state) for e in r.targetState] for r in message_jobs.request_audit(spark, str(tmp_path)).collect()}
+    assert states == {"0a" * 16: [("shop", "ERROR"), ("search", "ERROR")], "0b" * 16: [("shop", "END"), ("search", "END")],
+                      "0c" * 16: [("shop", "END"), ("search", "END")], "0d" * 16: []}
 
 
 def test_request_audit_follows_delivery_rules(spark):
