@@ -99,6 +99,7 @@ def test_spans_of_requests_and_targets_with_large_ids(spark, tmp_path):
     states = {r.traceID: [(e.system, e.state) for e in r.targetState] for r in message_jobs.request_audit(spark, str(tmp_path)).collect()}
     assert states == {"0a" * 16: [("shop", "ERROR"), ("search", "ERROR")], "0b" * 16: [("shop", "END"), ("search", "END")],
                       "0c" * 16: [("shop", "END"), ("search", "END")], "0d" * 16: []}
+    assert message_jobs.span_union(spark, str(tmp_path)).count() == len(spans)
 
 
 def test_request_audit_follows_delivery_rules(spark):
