@@ -28,7 +28,7 @@ from spanaudit import schemas
 from spanaudit.operators.merge import merge_traces
 from spanaudit.operators.spans import classify_spans, fail_on_reject
 from spanaudit.session import new_work_dir, use_utc
-from spanaudit.sources.tables import input_stamp, read_table, table_path
+from spanaudit.sources.tables import drop_copies, input_stamp, read_table, table_path
 
 KIND_EVENT, KIND_REJECT, KIND_OTHER = "event", "reject", "other"
 
@@ -48,7 +48,7 @@ def ingest_frame(raw: DataFrame, fail_fast: bool = False) -> tuple[DataFrame, Ob
     # Copies of a record share its seq. Removing them first is the pass's
     # only shuffle, and it also spreads the JSON decoding over all shuffle
     # partitions however the input files are split.
-    raw = raw.observe(all_rows, F.count(F.lit(1)).alias("records")).dropDuplicates(["seq"])
+    raw = drop_copies(raw.observe(all_rows, F.count(F.lit(1)).alias("records")), "seq")
     c = classify_spans(raw)
     if fail_fast:
         c = fail_on_reject(c)
