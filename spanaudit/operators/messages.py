@@ -17,6 +17,7 @@ from spanaudit.functions import body_flag, span_time_text, trace_id_b64
 from spanaudit.functions.variants import is_object, parse_objects
 from spanaudit.operators.config import small_side
 from spanaudit.operators.ranking import rank_by
+from spanaudit.sources.tables import drop_copies
 
 ACCEPTED_MEDIA_TYPE = "application/json"
 REASON_CONTENT_TYPE = "bad_content_type"
@@ -51,7 +52,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(pid.isNull() | (pid == F.lit("")), F.lit(REASON_PRODUCT_ID))
         .when(~is_json_object(F.col("body")), F.lit(REASON_BODY))
     )
-    return requests.dropDuplicates(["request_id"]).select(
+    return drop_copies(requests, "request_id").select(
         "request_id", "adapter_id", pid.alias("product_id"), "body", "trace_id", "received_at",
         reason.isNull().alias("accepted"), reason.alias("reason"),
     )
