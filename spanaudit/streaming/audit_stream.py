@@ -35,6 +35,7 @@ from spanaudit.operators.publish import audit_documents
 from spanaudit.operators.spans import classify_spans
 from spanaudit.schemas import AUDIT_EVENT_COLUMNS
 from spanaudit.sources import read_stream
+from spanaudit.sources.tables import drop_copies
 from spanaudit.streaming import delta_log
 from spanaudit.streaming.dedupe import fold_deduplicated
 from spanaudit.streaming.state import AuditStreamPaths, compact_state, previous_state
@@ -51,7 +52,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: A
     # spreads the decoding over all partitions. The batch's decoded rows are
     # written once (only the columns later steps need) and read back, so the
     # JSON is parsed once and later steps start from a stored table.
-    c = classify_spans(batch.dropDuplicates(["seq"]))
+    c = classify_spans(drop_copies(batch, "seq"))
     narrow = c.select(
         "seq", "reason", "is_audit", *AUDIT_EVENT_COLUMNS[1:],
         F.col("span.trace_b64").alias("trace_b64"), F.col("span.span_id").alias("span_id"),
