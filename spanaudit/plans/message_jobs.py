@@ -12,6 +12,8 @@ from spanaudit.session import new_work_dir, use_utc
 from spanaudit.sources import read_table
 from spanaudit.sources.tables import table_path, write_split
 
+LARGEST_SEQ = (1 << 63) - 1
+
 
 def _inputs(spark: SparkSession, data_dir: str):
     use_utc(spark)
@@ -172,8 +174,13 @@ def span_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows keep their duplicates; `origin` says which stream a row came from and
     the generated spans are numbered after the collected ones so seq stays unique.
+    Where the numbers left after those don't suffice, they are numbered before them.
     """
     collected = read_table(spark, data_dir, "span_log").select("seq", "value", F.lit("collector").alias("origin"))
-    top = collected.agg(F.max("seq")).first()[0] or 0
-    generated = request_spans(spark, data_dir).select((F.col("seq") + F.lit(top + 1)).alias("seq"), "value", "origin")
-    return collected.unionByName(generated)
+    generated = request_spans(spark, data_dir)
+    least, top = collected.agg(F.min("seq"), F.max("seq")).first()
+    last = generated.agg(F.max("seq")).first()[0] or 0
+    shift = (top or 0) + 1
+    if shift + last > LARGEST_SEQ:
+        shift = least - last - 1
+    return collected.unionByName(generated.withColumn("seq", F.col("seq") + F.lit(shift)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from spanaudit import schemas
@@ -102,6 +103,20 @@ def test_spans_of_requests_and_targets_with_large_ids(spark, tmp_path):
     assert message_jobs.span_union(spark, str(tmp_path)).count() == len(spans)
 
 
+@pytest.mark.parametrize("top", [7, (1 << 63) - 1])
+def test_union_of_spans_numbers_them_apart(spark, tmp_path, top):
+    collected = [(seq, None, "{}", "spans", 0, seq, T0) for seq in (top - 5, top, top)]
+    rows = {"product_requests": (REQUESTS, schemas.PRODUCT_REQUESTS), "source_adapters": (ADAPTERS, schemas.SOURCE_ADAPTERS),
+            "delivery_targets": (TARGETS, schemas.DELIVERY_TARGETS), "span_log": (collected, schemas.SPAN_LOG)}
+    for name, (data, schema) in rows.items():
+        spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    union = message_jobs.span_union(spark, str(tmp_path)).orderBy("seq").collect()
+    assert sorted(s.seq for s in union if s.origin == "collector") == [top - 5, top, top]
+    generated = [s for s in union if s.origin != "collector"]
+    assert [s.origin for s in generated] == ["source", "target", "target"] * 3 + ["source"]
+    assert len({s.seq for s in union}) == len(generated) + 2
+
+
 def test_request_audit_follows_delivery_rules(spark):
     d = scale_dir("sf0.01")
     audit = message_jobs.request_audit(spark, d)
