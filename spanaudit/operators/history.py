@@ -2,11 +2,12 @@
 
 A running aggregate per trace would put a whole trace into one window
 partition. Instead every running value is a chunked prefix: rows are cut by
-`seq // chunk` into bounded pieces, each piece runs its own window, and the
-aggregate of all earlier pieces of the same group (a small table with one
-row per group and piece) is carried in. Any trace, however hot, is thus
+seq into pieces of about `chunk` events, each piece runs its own window, and
+the values that earlier pieces of the same group ended with are carried in
+(one small row per group and later piece). Any trace, however hot, is thus
 spread over many tasks, and the work stays linear in the number of events
-times the number of target systems of a trace.
+times the number of target systems of a trace. Borders are quantiles, so
+pieces are as large where seq has wide gaps.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spanaudit.operators.merge import combine_entries, combine_partials, event_entries, event_partials
 
-# Width of a seq range replayed by one window partition.
+# Events, about, in a seq range replayed by one window partition.
 DEFAULT_CHUNK = 1 << 20
 
 _FIRST, _LAST, _MAX = "first", "last", "max"
@@ -30,12 +31,22 @@ def _running(kind: str, c: Column, w) -> Column:
     return F.max(c).over(w)
 
 
-def _total(kind: str, c: Column, order: Column) -> Column:
-    if kind == _FIRST:
-        return F.min_by(c, F.when(c.isNotNull(), order))
-    if kind == _LAST:
-        return F.max_by(c, F.when(c.isNotNull(), order))
-    return F.max(c)
+def _borders(events: DataFrame, chunk: int) -> list[int]:
+    """The seqs that cut events into pieces of about chunk events."""
+    pieces = -(-events.count() // chunk)
+    if pieces < 2:
+        return []
+    shares = [k / pieces for k in range(1, pieces)]
+    return sorted(set(events.agg(F.percentile_approx("seq", shares, max(10_000, 10 * pieces))).first()[0]))
+
+
+def _piece(seq: Column, borders: list[int], first: int = 0) -> Column:
+    """The number of the piece that seq lies in, found by halving."""
+    if not borders:
+        return F.lit(first)
+    mid = len(borders) // 2
+    return (F.when(seq < F.lit(borders[mid]), _piece(seq, borders[:mid], first))
+            .otherwise(_piece(seq, borders[mid + 1:], first + mid + 1)))
 
 
 def _combine(kind: str, carry: Column, within: Column) -> Column:
@@ -47,22 +58,28 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
 
 
 def chunked_prefix(rows: DataFrame, keys: list[str], order: list[str], specs: dict[str, tuple[str, str]],
-                   chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                   borders: list[int]) -> DataFrame:
     """Add running aggregates over rows of the same `keys` ordered by `order`.
 
     `specs` maps an output name to (kind, input column) with kind first,
-    last (non-null values) or max. `order[0]` must be the long `seq`.
+    last (non-null values) or max. `order[0]` must be the long `seq`; `borders`
+    are the seqs at which later pieces begin.
     """
-    seq = order[0]
-    df = rows.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
-    within_w = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    df = rows.withColumn("_chunk", _piece(F.col(order[0]), borders))
+    piece_w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    within_w = piece_w.rowsBetween(Window.unboundedPreceding, 0)
     within = df.select("*", *[_running(k, F.col(c), within_w).alias(f"_in_{n}") for n, (k, c) in specs.items()])
-    order_struct = F.struct(*[F.col(o) for o in order])
-    summary = df.groupBy(*keys, "_chunk").agg(*[_total(k, F.col(c), order_struct).alias(f"_tot_{n}")
-                                                for n, (k, c) in specs.items()])
-    carry_w = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_chunk", *[_running(k, F.col(f"_tot_{n}"), carry_w).alias(f"_carry_{n}")
-                                             for n, (k, c) in specs.items()])
+    if not borders:
+        return within.select(*rows.columns, *[F.col(f"_in_{n}").alias(n) for n in specs])
+    # The last row of a piece holds the piece's totals.
+    ends = (df.select(*keys, "_chunk", F.lead(order[0]).over(piece_w).isNull().alias("_last"),
+                      *[_running(k, F.col(c), within_w).alias(f"_tot_{n}") for n, (k, c) in specs.items()])
+            .where("_last"))
+    group_w = Window.partitionBy(*keys).orderBy("_chunk")
+    carry_w = group_w.rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*keys, "_chunk", F.lag("_chunk").over(group_w).isNotNull().alias("_later"),
+                        *[_running(k, F.col(f"_tot_{n}"), carry_w).alias(f"_carry_{n}")
+                          for n, (k, c) in specs.items()]).where("_later").drop("_later")
     joined = within.join(carry, [*keys, "_chunk"], "left")
     return joined.select(
         *rows.columns,
@@ -72,6 +89,7 @@ def chunked_prefix(rows: DataFrame, keys: list[str], order: list[str], specs: di
 
 def audit_history(events: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """One row per event: the audit record over the trace's events up to it."""
+    borders = _borders(events, chunk)
     partials = combine_partials(event_partials(events)).select(
         "traceID", "first_seq", F.col("first.targetSystem").alias("targetSystem"),
         F.col("first.startTimestamp").alias("startTimestamp"))
@@ -85,7 +103,7 @@ def audit_history(events: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
             "r_sourceSystem": (_FIRST, "sourceSystem"),
             "r_update": (_MAX, "updateTimestamp"),
         },
-        chunk,
+        borders,
     )
 
     # Target entries of the whole trace (first event excluded) give each
@@ -105,7 +123,7 @@ def audit_history(events: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
                           F.lit(None).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("system"),
                           F.struct(F.col("last_at.state").alias("state")).alias("marker"))
     states = chunked_prefix(queries.unionByName(markers), ["traceID", "lsys"], ["seq", "kind"],
-                            {"latest": (_LAST, "marker")}, chunk)
+                            {"latest": (_LAST, "marker")}, borders)
     arrays = (
         states.where(F.col("kind") == 1)
         .groupBy("traceID", "seq")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spanaudit import schemas
+from spanaudit.operators import history
 from spanaudit.operators.history import audit_history
 from spanaudit.operators.merge import fold_events, merge_traces, state_to_records
 from tests.model import FIELDS, random_events, records
@@ -40,6 +42,15 @@ def test_history_matches_model_on_every_prefix(spark, chunk):
     assert got == history
 
 
+def test_history_cuts_by_events_however_wide_the_gaps(spark):
+    events = random_events(7)
+    narrow = _df(spark, list({e["seq"]: e for e in events}.values()))
+    wide = narrow.withColumn("seq", F.col("seq") * (1 << 40))
+    borders = history._borders(narrow, 1 << 20), history._borders(wide, 1 << 20)
+    assert borders == ([], [])
+    assert len(history._borders(wide, 10)) == len(history._borders(narrow, 10)) == -(-narrow.count() // 10) - 1
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_incremental_folds_match_full_merge(spark, seed):
     events = random_events(seed)
