@@ -31,12 +31,15 @@ def training_rows(deliveries: DataFrame, records: DataFrame, flag_names: list[st
     )
     flags = F.from_json("body", "map<string,string>")
     set_flags = [F.coalesce(F.lower(flags[f]) == F.lit("true"), F.lit(False)).cast("int") for f in flag_names]
-    rows = deliveries.withColumn("lsys", F.lower("target_system")).join(observed, ["traceID", "lsys"])
-    return rows.where(F.col("observed").isNotNull()).select(
-        "request_id", "target_id", "target_system", "source_system",
+    # Features are taken before the join, so that no body moves for it.
+    features = deliveries.select(
+        "traceID", F.lower("target_system").alias("lsys"), "request_id", "target_id", "target_system", "source_system",
         F.coalesce(F.lower(flags[F.col("fail_flag")]) == F.lit("true"), F.lit(False)).cast("double").alias("own_flag"),
         (sum(set_flags[1:], set_flags[0]) if set_flags else F.lit(0)).cast("double").alias("flags_set"),
         F.log1p(F.length("body")).cast("double").alias("body_size"),
+    )
+    return features.join(observed.where(F.col("observed").isNotNull()), ["traceID", "lsys"]).select(
+        "request_id", "target_id", "target_system", "source_system", "own_flag", "flags_set", "body_size",
         (F.col("observed") == F.lit("ERROR")).cast("double").alias("label"),
         (F.pmod(F.xxhash64("request_id"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("held_out"),
     )

@@ -152,7 +152,10 @@ def delivery_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     flag_names = sorted(r.fail_flag for r in targets.select("fail_flag").distinct().collect())
     rows = failure_model.training_rows(messages.deliveries(requests, adapters, targets),
                                        span_jobs.trace_audit(spark, data_dir), flag_names)
-    return failure_model.fit_and_score(rows, new_work_dir(spark, "failure-model"))
+    # Indexing, training and scoring each read the rows, which are joined once for all.
+    path = new_work_dir(spark, "failure-rows")
+    rows.write.parquet(path)
+    return failure_model.fit_and_score(spark.read.schema(rows.schema).parquet(path), new_work_dir(spark, "failure-model"))
 
 
 def message_scan(spark: SparkSession, data_dir: str) -> DataFrame:

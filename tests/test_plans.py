@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from spanaudit.operators.merge import merge_traces
-from spanaudit.plans import ingest, span_jobs, stream_jobs
+from spanaudit.plans import ingest, message_jobs, span_jobs, stream_jobs
 from tests.compare import diff, spark_rows
 from tests.conftest import scale_dir
 
@@ -28,6 +28,11 @@ def test_audit_table_is_written_once(spark):
     assert span_jobs.trace_audit(spark, d).count() == spark.read.parquet(first).count()
 
 
+def test_failure_model_reads_rows_joined_once(spark, monkeypatch):
+    monkeypatch.setattr(message_jobs.failure_model, "fit_and_score", lambda rows, path: rows)
+    assert "Join" not in _plan(message_jobs.delivery_failure_model(spark, scale_dir("sf0.001")))
+
+
 def test_incremental_merge_does_not_depend_on_batch_size(spark):
     d = scale_dir("sf0.001")
     full = spark_rows(span_jobs.trace_audit(spark, d))
