@@ -28,7 +28,7 @@ The same partials are the stored state of incremental and streaming merges:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanaudit import schemas
@@ -43,10 +43,11 @@ def _tagged(value: str, order: str = "seq") -> Column:
     return F.when(v.isNotNull(), F.struct(F.col(order).alias("s"), v.alias("v")))
 
 
-def event_partials(events: DataFrame) -> DataFrame:
-    """One partial row per event (not yet aggregated)."""
+def event_partials(events: DataFrame, *keep: str) -> DataFrame:
+    """One partial row per event (not yet aggregated), with the columns keep."""
     return events.select(
         "traceID",
+        *keep,
         F.col("seq").alias("first_seq"),
         F.struct("targetSystem", "status", "startTimestamp").alias("first"),
         _tagged("status").alias("st"),
@@ -57,23 +58,29 @@ def event_partials(events: DataFrame) -> DataFrame:
     )
 
 
-def combine_partials(partials: DataFrame) -> DataFrame:
-    """Aggregate partial rows per trace; associative, commutative, idempotent."""
-    return partials.groupBy("traceID").agg(
-        F.min("first_seq").alias("first_seq"),
-        F.min_by("first", "first_seq").alias("first"),
-        F.max_by("st", "st.s").alias("st"),
-        F.min_by("pid", "pid.s").alias("pid"),
-        F.min_by("pname", "pname.s").alias("pname"),
-        F.min_by("src", "src.s").alias("src"),
-        F.max("upd").alias("upd"),
-    )
+def _partial_totals() -> dict[str, Column]:
+    """What combines partials into one, by column."""
+    return {
+        "first_seq": F.min("first_seq"),
+        "first": F.min_by("first", "first_seq"),
+        "st": F.max_by("st", "st.s"),
+        "pid": F.min_by("pid", "pid.s"),
+        "pname": F.min_by("pname", "pname.s"),
+        "src": F.min_by("src", "src.s"),
+        "upd": F.max("upd"),
+    }
+
+
+def combine_partials(partials: DataFrame, *within: str) -> DataFrame:
+    """Aggregate partial rows per trace (and the columns within); associative, commutative, idempotent."""
+    return partials.groupBy("traceID", *within).agg(*[c.alias(n) for n, c in _partial_totals().items()])
 
 
-def event_entries(events: DataFrame) -> DataFrame:
-    """One target-entry row per event that names a target system."""
+def event_entries(events: DataFrame, *keep: str) -> DataFrame:
+    """One target-entry row per event that names a target system, with the columns keep."""
     return events.where(F.col("targetSystem").isNotNull()).select(
         "traceID",
+        *keep,
         F.lower("targetSystem").alias("lsys"),
         F.struct(F.col("seq").alias("pos"), F.col("targetSystem").alias("system")).alias("first_at"),
         F.struct(F.col("seq").alias("last_seq"), F.col("status").alias("state")).alias("last_at"),
@@ -81,12 +88,13 @@ def event_entries(events: DataFrame) -> DataFrame:
     )
 
 
-def combine_entries(entries: DataFrame) -> DataFrame:
-    """Aggregate entry rows per (trace, system ignoring case)."""
-    return entries.groupBy("traceID", "lsys").agg(
-        F.min_by("first_at", "first_at.pos").alias("first_at"),
-        F.max_by("last_at", "last_at.last_seq").alias("last_at"),
-    )
+def _entry_totals() -> dict[str, Column]:
+    return {"first_at": F.min_by("first_at", "first_at.pos"), "last_at": F.max_by("last_at", "last_at.last_seq")}
+
+
+def combine_entries(entries: DataFrame, *within: str) -> DataFrame:
+    """Aggregate entry rows per (trace, system ignoring case), and the columns within."""
+    return entries.groupBy("traceID", "lsys", *within).agg(*[c.alias(n) for n, c in _entry_totals().items()])
 
 
 def _drop_first_events(entry_rows: DataFrame, partials: DataFrame) -> DataFrame:
@@ -95,18 +103,18 @@ def _drop_first_events(entry_rows: DataFrame, partials: DataFrame) -> DataFrame:
     return entry_rows.join(firsts, ["traceID", "seq"], "left_anti").drop("seq")
 
 
-def _collect_entries(entries: DataFrame) -> DataFrame:
-    """Entries per trace as one array ordered by first appearance."""
-    return entries.groupBy("traceID").agg(
+def _collect_entries(entries: DataFrame, *within: str) -> DataFrame:
+    """Entries per trace (and the columns within) as one array ordered by first appearance."""
+    return entries.groupBy("traceID", *within).agg(
         F.array_sort(F.collect_list(F.struct("first_at", "last_at", "lsys"))).alias("entries")
     )
 
 
-def _state(partials: DataFrame, collected: DataFrame) -> DataFrame:
+def _state(partials: DataFrame, collected: DataFrame, *within: str) -> DataFrame:
     empty = F.array().cast("array<struct<first_at:struct<pos:bigint,system:string>,"
                            "last_at:struct<last_seq:bigint,state:string>,lsys:string>>")
-    return partials.join(collected, "traceID", "left").select(
-        *PARTIAL_COLUMNS, F.coalesce("entries", empty).alias("entries")
+    return partials.join(collected, ["traceID", *within], "left").select(
+        *within, *PARTIAL_COLUMNS, F.coalesce("entries", empty).alias("entries")
     )
 
 
@@ -167,6 +175,36 @@ def fold_events(events: DataFrame, state: DataFrame | None = None, state_is_touc
     return folded if kept is None else folded.unionByName(kept.select(*STATE_COLUMNS))
 
 
+def fold_rounds(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Fold events into a state round by round: the rows of the traces that each round touches, as it leaves them.
+
+    `events` carry their `round` (from 0); a later round holds later seqs, and
+    all are later than those in `state`, the state before these rounds. Running
+    totals over a trace's rounds replace a fold per round, so any number of
+    rounds takes one pass.
+    """
+    before = state.withColumn("round", F.lit(-1))
+    partials = combine_partials(event_partials(events, "round"), "round").unionByName(
+        before.select("round", *PARTIAL_COLUMNS))
+    rounds = Window.partitionBy("traceID").orderBy("round")
+    running = partials.select("traceID", "round", *[c.over(rounds).alias(n) for n, c in _partial_totals().items()])
+    touched = running.where(F.col("round") >= 0)
+
+    rows = _drop_first_events(event_entries(events, "round"), running)
+    entries = combine_entries(rows, "round").unionByName(
+        before.select("traceID", "round", F.inline("entries")).select("round", *ENTRY_COLUMNS))
+    # A round's rows show every system seen so far, also those that the round doesn't mention.
+    shown = (
+        touched.select("traceID", "round")
+        .join(entries.groupBy("traceID", "lsys").agg(F.min("round").alias("since")), "traceID")
+        .where(F.col("round") >= F.col("since")).select("traceID", "lsys", "round", F.lit(True).alias("shown"))
+    )
+    rounds = Window.partitionBy("traceID", "lsys").orderBy("round").rangeBetween(Window.unboundedPreceding, 0)
+    latest = entries.unionByName(shown, allowMissingColumns=True).select(
+        "traceID", "lsys", "round", "shown", *[c.over(rounds).alias(n) for n, c in _entry_totals().items()])
+    return _state(touched, _collect_entries(latest.where("shown"), "round"), "round")
+
+
 def merge_traces(events: DataFrame) -> DataFrame:
     """Audit records: one per trace, merged in arrival order (see module doc)."""
     return state_to_records(fold_events(events))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanaudit import schemas
 from spanaudit.operators import history
 from spanaudit.operators.history import audit_history
 from spanaudit.operators.merge import fold_events, merge_traces, state_to_records
+from spanaudit.plans import stream_jobs
 from tests.model import FIELDS, random_events, records
 
 
@@ -51,6 +54,19 @@ def test_history_cuts_by_events_however_wide_the_gaps(spark):
     assert len(history._borders(wide, 10)) == len(history._borders(narrow, 10)) == -(-narrow.count() // 10) - 1
 
 
+def test_every_round_leaves_the_records_of_all_events_so_far(spark, tmp_path):
+    events = sorted({e["seq"]: e for e in random_events(8)}.values(), key=lambda e: e["seq"])
+    size = len(events) // 6 + 1
+    rounds = [events[k : k + size] for k in range(0, len(events), size)]
+    numbered = reduce(DataFrame.union, [_df(spark, r).withColumn("round", F.lit(k)) for k, r in enumerate(rounds)])
+    state = f"{tmp_path}/state"
+    for first, end in ((0, 2), (2, 6), (2, 6)):  # the last pass is run again
+        stream_jobs.merge_rounds(spark, numbered.where(F.col("round").between(first, end - 1)), state, first)
+    for k in range(len(rounds)):
+        got = state_to_records(stream_jobs.stored_state(spark, state, before=k + 1)).collect()
+        assert {r.traceID: _as_dict(r) for r in got} == records([e for r in rounds[: k + 1] for e in r])[0]
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_incremental_folds_match_full_merge(spark, seed):
     events = random_events(seed)
