@@ -34,6 +34,8 @@ DIMENSIONS = 32
 _REACH, _NONZERO = 2, 2
 #: Bytes of text after which a block is closed; its distinct words and their vectors are held by one task.
 _BLOCK_BYTES = 16 << 20
+#: Words whose neighbours are added up at a time.
+_STRETCH = 1 << 18
 #: Vectors are stored as whole numbers of this scale.
 _SCALE = 127
 #: Labelled documents that the network is fitted on, at most; those with the smallest hash of their id are taken.
@@ -53,14 +55,48 @@ def _contexts(vocabulary: np.ndarray, words: np.ndarray, text: np.ndarray) -> np
     for k in range(_NONZERO):
         bits = (vocabulary >> np.uint64(16 * k)).astype(np.int64)
         place, sign = bits % DIMENSIONS, (1 - 2 * (bits >> 15 & 1)).astype(np.int32)
-        for step in range(1, _REACH + 1):
-            near = text[:-step] == text[step:]
-            a, b = words[:-step][near], words[step:][near]
-            np.add.at(total, a * DIMENSIONS + place[b], sign[b])
-            np.add.at(total, b * DIMENSIONS + place[a], sign[a])
+        for first in range(0, len(words), _STRETCH):
+            for step in range(1, _REACH + 1):
+                here, there = slice(first, min(first + _STRETCH, len(words) - step)), slice(first + step, first + step + _STRETCH)
+                near = text[here] == text[there]
+                a, b = words[here][near].astype(np.int64), words[there][near].astype(np.int64)
+                np.add.at(total, a * DIMENSIONS + place[b], sign[b])
+                np.add.at(total, b * DIMENSIONS + place[a], sign[a])
     return total
 
 
+def _count_words(columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary of all texts, its contexts, and the texts' distinct words one after the other: places in the vocabulary, counts, and each text's border.
+
+    Many tasks do this side by side for whole blocks, so long arrays are few and narrow.
+    """
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for column in columns:
+        for _, offsets, data in chunks(column):
+            starts, ends, first = word_spans(_KIND[data], offsets)
+            hashes.append(word_hashes(data, starts, ends))
+            counts.append(np.diff(first))
+    vocabulary = np.unique(np.concatenate([np.unique(h) for h in hashes]))
+    for i, h in enumerate(hashes):
+        hashes[i] = np.searchsorted(vocabulary, h).astype(np.int32)
+    words = np.concatenate(hashes)
+    hashes.clear()
+    sizes = np.concatenate(counts)
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    contexts = _contexts(vocabulary, words, text)
+    size = max(1, len(vocabulary))
+    keys = text * np.int64(size)
+    del text
+    keys += words
+    del words
+    keys.sort()
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    n = np.diff(new, append=len(keys))
+    distinct = keys[new]
+    borders = np.searchsorted(distinct, np.arange(len(sizes) + 1) * size)
+    return vocabulary, contexts, distinct % size, n, borders
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Small numbers with their high bytes side by side, which compress to nearly nothing."""
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -77,26 +113,13 @@ def _read_blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
                          *[StructField(name, BinaryType()) for name in ("words", "vocabulary", "contexts")]])
 
     def encode(block: int, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sum(len(b) for b in batches)
-        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for batch in batches:
-            for _, offsets, data in chunks(batch.column(0)):
-                starts, ends, first = word_spans(_KIND[data], offsets)
-                hashes.append(word_hashes(data, starts, ends))
-                counts.append(np.diff(first))
-        text = np.repeat(np.arange(rows), np.concatenate(counts))
-        vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
-        size = max(1, len(vocabulary))
-        distinct, n = np.unique(text * size + words, return_counts=True)
-        borders = np.searchsorted(distinct, np.arange(rows + 1) * size)
-        distinct %= size
+        vocabulary, contexts, distinct, n, borders = _count_words([b.column(0) for b in batches])
         at = 0
         for batch in batches:
             packed = [_pack(np.concatenate([distinct[a:b], n[a:b]])) for a, b in zip(borders[at : at + len(batch)], borders[at + 1 : at + len(batch) + 1])]
             none = pa.nulls(len(batch), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([block] * len(batch), pa.int64()), batch.column(1), pa.array(packed, pa.binary()), none, none], schema.names)
             at += len(batch)
-        contexts = _contexts(vocabulary, words, text)
         yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.nulls(1, batches[0].column(1).type), pa.nulls(1, pa.binary()),
                                           pa.array([vocabulary.tobytes()], pa.binary()), pa.array([contexts.tobytes()], pa.binary())], schema.names)
 

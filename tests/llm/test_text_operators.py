@@ -8,10 +8,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spanaudit.llm import decontaminate, license_scan, line_dedup, ngram_join, packing, personal_data, quality, suffix_dedup, token_records
@@ -135,6 +137,17 @@ def test_words_beside_a_value_mentioned_once_disclose_it(spark):
     assert not {"plain", "talk", "many", "more", "corp"} & {word for word, _ in found}
 
 
+def test_counting_words_takes_little_memory():
+    texts = pa.array([" ".join(str(k * k % 9973) for k in range(i, i + 500)) for i in range(4000)])
+    quality._count_words([texts])  # fills tables kept for later calls
+    tracemalloc.start()
+    vocabulary, _, _, n, _ = quality._count_words([texts])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n.sum() == 2_000_000 and len(vocabulary) > 1000
+    assert peak < 60 * n.sum()
+
+
 def test_quality_learns_and_takes_odd_rows(spark, docs, empty):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(["BUY!!", "NOW!!", "WIN!!"] if i % 2 else ["the", "tree", "grows", "slowly"]) for _ in range(40))) for i in range(600)]
