@@ -7,10 +7,10 @@ A document is described by the mean and the spread of its words' vectors,
 which a network of two layers turns into a probability; a temperature fitted
 on labelled documents outside the training set calibrates it.
 
-Each word has a vector of its own, in a Spark table that grows with the
-vocabulary. Texts are read once, in blocks of some megabytes. A block sends
-its distinct words to the table and gets their vectors back, so neither the
-table nor the texts ever travel whole.
+Each word has a vector of its own. The most frequent words make up most of
+every text; every task holds their vectors. The vectors of all other words, in
+a Spark table that grows with the vocabulary, travel to the texts that hold
+them. Texts never travel, and which words are frequent never changes a vector.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, ByteType, DoubleType, LongType, StructField, StructType
 
 from spanaudit.llm.storage import store
 from spanaudit.llm.words import SPACE, chunks, word_hashes, word_spans
@@ -32,8 +32,12 @@ from spanaudit.llm.words import SPACE, chunks, word_hashes, word_spans
 DIMENSIONS = 32
 #: Neighbours on each side, and non-zero entries of a random vector.
 _REACH, _NONZERO = 2, 2
-#: Bytes of text after which a block is closed; its distinct words and their vectors are held by one task.
-_BLOCK_BYTES = 16 << 20
+#: Words whose vectors every task holds, at most (10 MB).
+COMMON = 1 << 18
+#: Frequent words whose contexts are added up together.
+_SLICE = 1 << 10
+#: Bytes of text whose words are counted together.
+_BLOCK_BYTES = 4 << 20
 #: Words whose neighbours are added up at a time.
 _STRETCH = 1 << 18
 #: Vectors are stored as whole numbers of this scale.
@@ -97,98 +101,229 @@ def _count_words(columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray, n
     return vocabulary, contexts, distinct % size, n, borders
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Small numbers with their high bytes side by side, which compress to nearly nothing."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """The first column of the batches in blocks of some megabytes."""
+    held, size = [], 0
+    for batch in batches:
+        for first in range(0, len(batch), 500):
+            held.append(batch.column(0).slice(first, 500))
+            size += held[-1].nbytes
+            if size >= _BLOCK_BYTES:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _tables(docs: DataFrame) -> DataFrame:
+    """The texts in one part per core, so that tables made part by part don't grow in number with the texts."""
+    return docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
 
 
-def _read_blocks(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """A row per text: block, row (the columns keep) and words (its distinct words and their counts);
-    and a row per block: block, vocabulary (word hashes) and contexts."""
-    schema = StructType([StructField("block", LongType()), StructField("row", docs.select(F.struct(*keep)).schema[0].dataType),
-                         *[StructField(name, BinaryType()) for name in ("words", "vocabulary", "contexts")]])
+def _common_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the most frequent words, COMMON at most.
 
-    def encode(block: int, batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, contexts, distinct, n, borders = _count_words([b.column(0) for b in batches])
-        at = 0
-        for batch in batches:
-            packed = [_pack(np.concatenate([distinct[a:b], n[a:b]])) for a, b in zip(borders[at : at + len(batch)], borders[at + 1 : at + len(batch) + 1])]
-            none = pa.nulls(len(batch), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([block] * len(batch), pa.int64()), batch.column(1), pa.array(packed, pa.binary()), none, none], schema.names)
-            at += len(batch)
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.nulls(1, batches[0].column(1).type), pa.nulls(1, pa.binary()),
-                                          pa.array([vocabulary.tobytes()], pa.binary()), pa.array([contexts.tobytes()], pa.binary())], schema.names)
+    A task drops its rarest words when it holds too many, so a word at the
+    border may be missing.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for block in _blocks(batches):
+            found = [np.unique(word_hashes(data, *word_spans(_KIND[data], offsets)[:2]), return_counts=True) for column in block for _, offsets, data in chunks(column)]
+            words, place = np.unique(np.concatenate([words, *[f[0] for f in found]]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([times, *[f[1] for f in found]]), len(words)).astype(np.int64)
+            if len(words) > 8 * COMMON:
+                most = np.sort(np.argpartition(times, -4 * COMMON)[-4 * COMMON :])
+                words, times = words[most], times[most]
+        often = np.flatnonzero(times > 1)
+        if len(often) > COMMON:
+            often = often[np.argpartition(times[often], -COMMON)[-COMMON:]]
+        yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64)), pa.array(times[often])], ["word", "times"])
+
+    counts = _tables(docs).mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    top = counts.orderBy(F.desc("times"), "word").limit(COMMON).select("word").toPandas()
+    return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def _find(common: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Places of the words among the common ones, len(common) for others."""
+    if not len(common):
+        return np.zeros(len(words), np.int64)
+    place = np.minimum(np.searchsorted(common, words), len(common) - 1)
+    return np.where(common[place] == words, place, len(common))
+
+
+def _unit(sums: np.ndarray) -> np.ndarray:
+    """Vectors of length _SCALE in the direction of the sums, in whole numbers."""
+    sums = sums.astype(np.float64)
+    scaled = sums / np.maximum(np.sqrt((sums * sums).sum(axis=1, keepdims=True)), 1e-9) * _SCALE
+    return np.trunc(scaled + np.copysign(0.5, scaled)).astype(np.int8)
+
+
+def _common_vectors(docs: DataFrame, common: Broadcast) -> np.ndarray:
+    """The vectors of the common words, from all texts."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(common.value), DIMENSIONS), np.int64)
+        for block in _blocks(batches):
+            vocabulary, contexts, *_ = _count_words(block)
+            place = _find(common.value, vocabulary)
+            known = np.flatnonzero(place < len(total))
+            total[place[known]] += contexts.reshape(-1, DIMENSIONS)[known]
+        for first in range(0, len(total), _SLICE):
+            part = total[first : first + _SLICE]
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([first], pa.int64()), pa.array([_pack(part.reshape(1, -1) << 1 ^ part.reshape(1, -1) >> 63)[0].tobytes()], pa.binary())], ["first", "sums"])
+
+    def add(tables: pa.Table) -> pa.Table:
+        total = 0
+        for sums in tables["sums"]:
+            part = _unpack(np.frombuffer(sums.as_py(), np.uint8).reshape(1, -1))[0]
+            total = total + (part >> 1 ^ -(part & 1))
+        return pa.table({"first": tables["first"][:1], "vectors": pa.array([_unit(total.reshape(-1, DIMENSIONS)).tobytes()], pa.binary())})
+
+    vectors = np.zeros((len(common.value) + 1, DIMENSIONS), np.int8)  # the last one stands for all other words
+    for row in _tables(docs).mapInArrow(gather, "first long, sums binary").groupBy("first").applyInArrow(add, "first long, vectors binary").collect():
+        part = np.frombuffer(row.vectors, np.int8).reshape(-1, DIMENSIONS)
+        vectors[row.first : row.first + len(part)] = part
+    return vectors
+
+
+def _pack(numbers: np.ndarray) -> np.ndarray:
+    """Rows of numbers from 0 as rows of bytes, high bytes side by side: they compress to nearly nothing."""
+    return np.ascontiguousarray(numbers.astype("<i8")).view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1).reshape(len(numbers), -1)
+
+
+def _unpack(data: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(data.reshape(len(data), 8, -1).transpose(0, 2, 1)).view("<i8")[:, :, 0]
+
+
+def _read_blocks(docs: DataFrame, keep: Sequence[str], common: Broadcast | None = None) -> DataFrame:
+    """A row per place of a word that is not common: word (its hash), text (hash of the columns keep) and context.
+
+    A context holds seven bits for each entry of the neighbours' random
+    vectors: whether there is one, its place and its sign.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held, size = TaskContext.get().partitionId() << 32, [], 0
+        known = common.value if common else np.zeros(0, np.uint64)
         for batch in batches:
-            held.append(batch)
-            size += batch.column(0).nbytes
-            if size >= _BLOCK_BYTES:
-                yield from encode(block, held)
-                block, held, size = block + 1, [], 0
-        if held:
-            yield from encode(block, held)
-
-    return docs.select("text", F.struct(*keep).alias("row")).mapInArrow(read, schema)
+            ids = batch.column(1).to_numpy()
+            for row, offsets, data in chunks(batch.column(0)):
+                starts, ends, first = word_spans(_KIND[data], offsets)
+                words = word_hashes(data, starts, ends)
+                text = np.repeat(np.arange(row, row + len(first) - 1), np.diff(first))
+                here = np.flatnonzero(_find(known, words) == len(known))
+                context = np.zeros(len(here), np.int64)
+                for step in (*range(-_REACH, 0), *range(1, _REACH + 1)):
+                    there = np.clip(here + step, 0, len(words) - 1)
+                    near = (there == here + step) & (text[there] == text[here])
+                    for k in range(_NONZERO):
+                        bits = (words[there] >> np.uint64(16 * k)).astype(np.int64)
+                        context = context << 7 | np.where(near, 64 | bits % DIMENSIONS << 1 | bits >> 15 & 1, 0)
+                yield pa.RecordBatch.from_arrays([pa.array(words[here].view(np.int64)), pa.array(ids[text[here]]), pa.array(context)], ["word", "text", "context"])
+
+    return docs.select("text", F.xxhash64(*keep).alias("id")).mapInArrow(read, "word long, text long, context long")
 
 
 def word_vectors(blocks: DataFrame) -> DataFrame:
-    """word (its hash) and vector (of length _SCALE, in whole numbers) of every word in the blocks."""
-    sums = [f"s{i}" for i in range(DIMENSIONS)]
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """word, text, times and vector (of length _SCALE, in whole numbers) of every word and text that holds it."""
+
+    def add(word: np.ndarray, text: np.ndarray, context: np.ndarray) -> pa.RecordBatch:
+        new = np.concatenate([[True], word[1:] != word[:-1]])
+        group = np.cumsum(new) - 1
+        sums = np.zeros((group[-1] + 1) * DIMENSIONS, np.int64)
+        for k in range(2 * _REACH * _NONZERO):
+            entry = context >> 7 * k & 127
+            there = entry >= 64
+            np.add.at(sums, (group * DIMENSIONS + (entry >> 1) % DIMENSIONS)[there], (1 - 2 * (entry & 1))[there])
+        pairs = np.flatnonzero(new | np.concatenate([[True], text[1:] != text[:-1]]))
+        vectors = _unit(sums.reshape(-1, DIMENSIONS))[group[pairs]]
+        lists = pa.ListArray.from_arrays(np.arange(len(pairs) + 1, dtype=np.int32) * DIMENSIONS, vectors.ravel())
+        return pa.RecordBatch.from_arrays([pa.array(word[pairs]), pa.array(text[pairs]), pa.array(np.diff(pairs, append=len(word))), lists], ["word", "text", "times", "vector"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
         for batch in batches:
-            for vocabulary, contexts in zip(batch.column(0), batch.column(1)):
-                table = np.frombuffer(contexts.as_py(), np.int32).reshape(-1, DIMENSIONS)
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(vocabulary.as_py(), np.int64)), *[pa.array(np.ascontiguousarray(c)) for c in table.T]], ["word", *sums])
-
-    found = blocks.where("vocabulary is not null").select("vocabulary", "contexts").mapInArrow(rows, "word long, " + ", ".join(f"{c} int" for c in sums))
-    total = found.groupBy("word").agg(*[F.sum(c).alias(c) for c in sums])
-    length = F.sqrt(sum((F.col(c).cast("double") * F.col(c) for c in sums), F.lit(0.0)))
-    return total.withColumn("length", F.greatest(length, F.lit(1e-9))).select("word", F.array(*[F.round(F.col(c) / F.col("length") * _SCALE).cast("tinyint") for c in sums]).alias("vector"))
-
-
-def _pool(texts: list[np.ndarray], vectors: np.ndarray) -> np.ndarray:
-    """Per text, mean and standard deviation of its words' vectors; zeros without words."""
-    out = np.zeros((len(texts), 2 * DIMENSIONS), np.float32)
-    for i, text in enumerate(texts):
-        if len(text):
-            words, n = text.reshape(2, -1)
-            found, share = vectors[words], (n / n.sum()).astype(np.float32)
-            mean = share @ found
-            out[i, :DIMENSIONS] = mean
-            out[i, DIMENSIONS:] = np.sqrt(np.maximum(share @ (found * found) - mean * mean, 0))
+            rows = [c.to_numpy() for c in batch.columns]
+            if not len(rows[0]):
+                continue
+            if held and held[0][0][0] != rows[0][0]:
+                yield add(*[np.concatenate(c) for c in zip(*held)])
+                held = []
+            # The last word may go on in the next batch.
+            last = int(np.searchsorted(rows[0], rows[0][-1]))
+            if last:
+                yield add(*[np.concatenate(c) for c in zip(*held, [r[:last] for r in rows])])
+                held = []
+            held.append([r[last:] for r in rows])
+        if held:
+            yield add(*[np.concatenate(c) for c in zip(*held)])
+
+    schema = StructType([*[StructField(name, LongType()) for name in ("word", "text", "times")], StructField("vector", ArrayType(ByteType()))])
+    return blocks.repartition("word").sortWithinPartitions("word", "text").mapInArrow(merge, schema)
+
+
+def _pool(vectors: np.ndarray, times: np.ndarray | int, first: np.ndarray) -> np.ndarray:
+    """Per stretch of rows from first on, the sums of the vectors and of their squares; exact, so in any order."""
+    found = vectors.astype(np.float64)
+    weighted = found * times
+    out = np.zeros((len(first) - 1, 2 * DIMENSIONS), np.int64)
+    full = np.flatnonzero(np.diff(first))
+    if len(full):
+        out[full, :DIMENSIONS] = np.add.reduceat(weighted, first[full], axis=0)
+        weighted *= found
+        out[full, DIMENSIONS:] = np.add.reduceat(weighted, first[full], axis=0)
     return out
 
 
 def document_features(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """row (the columns keep) and features (float32 numbers) of every row of docs, with word vectors from all its texts."""
-    blocks = store(_read_blocks(docs, keep), "text-blocks")
+    """row (the columns keep) and features (float32 numbers) of every row of docs, with word vectors from all its texts.
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Features are mean and standard deviation of a text's word vectors, zeros
+    without words.
+    """
+    context = docs.sparkSession.sparkContext
+    common = context.broadcast(_common_words(docs))
+    table = context.broadcast(_common_vectors(docs, common))
+    row = StructField("row", docs.select(F.struct(*keep)).schema[0].dataType)
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, offsets, data in chunks(batch.column(0)):
+                starts, ends, first = word_spans(_KIND[data], offsets)
+                place = _find(common.value, word_hashes(data, starts, ends))
+                n = np.diff(first)
+                rare = np.diff(np.concatenate([[0], np.cumsum(place == len(common.value))])[first])
+                sums = _pool(table.value[place], 1, first)
+                sums[:, :DIMENSIONS] += _SCALE * n[:, None]  # from 0 on
+                packed = [r.tobytes() for r in _pack(sums)]
+                yield pa.RecordBatch.from_arrays([*[c.slice(at, len(n)) for c in batch.columns[1:]], pa.array(n), pa.array(rare), pa.array(packed, pa.binary())], ["row", "text", "n", "rare", "sums"])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, vocabulary in zip(batch.column(0), batch.column(1)):
-                words = np.frombuffer(vocabulary.as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), block.as_py())), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(words)], ["block", "place", "word"])
-
-    wanted = blocks.where("vocabulary is not null").select("block", "vocabulary").mapInArrow(places, "block long, place int, word long")
-    answers = wanted.join(word_vectors(blocks), "word").select("block", "place", "vector")
-    texts = blocks.where("words is not null").select("block", "row", "words")
-
-    def pool(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        vectors = np.zeros((len(answers), DIMENSIONS), np.float32)
-        if len(answers):
-            vectors[answers["place"].to_numpy()] = answers["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS) / np.float32(_SCALE)
-        pooled = _pool([_unpack(w.as_py()) for w in texts["words"]], vectors)
-        return pa.table({"row": texts["row"], "features": pa.array([f.tobytes() for f in pooled], pa.binary())})
-
-    schema = StructType([texts.schema["row"], StructField("features", BinaryType())])
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(pool, schema)
+            if not len(batch):
+                continue
+            n, rare = (batch.column(i).to_numpy()[:, None] for i in (1, 2))
+            sums = _unpack(np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(len(batch), -1))
+            sums[:, :DIMENSIONS] -= _SCALE * n
+            times, vectors = batch.column(4), batch.column(5)
+            first = np.concatenate([[0], np.cumsum(times.value_lengths().fill_null(0).to_numpy())])
+            times = times.flatten().to_numpy()
+            more = _pool(vectors.flatten().flatten().to_numpy().reshape(-1, DIMENSIONS), times[:, None], first)
+            # Equal texts are one here, and their words were counted in each of them.
+            copies = np.diff(np.concatenate([[0], np.cumsum(times)])[first])[:, None] // np.maximum(rare, 1)
+            sums += more // np.maximum(copies, 1)
+            mean, square = np.split(sums / np.maximum(n, 1), 2, axis=1)
+            features = np.concatenate([mean, np.sqrt(np.maximum(square - mean * mean, 0))], axis=1) / _SCALE
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f.tobytes() for f in features.astype(np.float32)], pa.binary())], ["row", "features"])
+
+    numbers = [StructField(name, LongType()) for name in ("text", "n", "rare")]
+    texts = docs.select("text", F.struct(*keep).alias("row"), F.xxhash64("text").alias("id")).mapInArrow(pool, StructType([row, *numbers, StructField("sums", BinaryType())]))
+    others = word_vectors(_read_blocks(docs, ["text"], common)).groupBy("text").agg(F.collect_list(F.struct("times", "vector")).alias("words"))
+    rows = texts.join(others, "text", "left").select("row", "n", "rare", "sums", "words.times", "words.vector")
+    return rows.mapInArrow(describe, StructType([row, StructField("features", BinaryType())]))
 
 
 @dataclass

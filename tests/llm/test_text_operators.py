@@ -175,6 +175,31 @@ def test_every_word_has_its_own_vector(spark, docs):
     assert not found[3].any() and not found[4].any()
 
 
+@pytest.mark.parametrize("common", [4, 1 << 18])
+def test_features_are_the_same_whichever_words_are_common(spark, monkeypatch, common):
+    """Against the vectors of all words, which travel to no text here; some texts are copies."""
+    monkeypatch.setattr(quality, "COMMON", common)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 500}" for _ in range(rng.randint(1, 60))) for _ in range(80)]
+    texts += texts[:20]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    vectors = {r.word: np.array(r.vector) / 127 for r in quality.word_vectors(quality._read_blocks(corpus, ["doc_id"])).collect()}
+    found = {r.row.doc_id: np.frombuffer(r.features, np.float32) for r in quality.document_features(corpus, ["doc_id"]).collect()}
+    for i, text in enumerate(texts):
+        own = np.array([vectors[h] for h in word_ids(*text.split())])
+        assert np.allclose(found[i], np.concatenate([own.mean(0), own.std(0)]), atol=1e-5)
+
+
+def test_scoring_stores_less_than_the_texts(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"{rng.randrange(10**5):x}" for _ in range(400))) for i in range(1500)]
+    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    stored = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+    before = stored()
+    quality.quality_scores(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([], "doc_id long, label int"))
+    assert 0 < stored() - before < sum(len(text) for _, text in rows)
+
+
 def word_ids(*texts: str) -> list[int]:
     """Hashes of single words, as signed numbers."""
     hashes = []
