@@ -29,6 +29,8 @@ COMMON = 200_000
 _COUNTED, _COMMON_IN = 2_000, 6
 #: Tasks that the comparisons with one text are spread over.
 _SPREAD = 64
+#: Bits of the filter that tells which texts may have to be compared (8 MB). Fewer or more never change a result.
+_FILTER = 1 << 26
 _MOST = np.uint64(1 << 63)
 
 
@@ -103,6 +105,25 @@ def _may_link(percent: int, bits: str = "bits") -> Column:
     return (100 * small >= percent * large) & ((100 + percent) * (small + large - differ) >= 2 * percent * (small + large))
 
 
+def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """id and text of the rows of docs whose id is in ids (column doc_id), and of a few others.
+
+    A join on the id alone would shuffle all texts to find some of them.
+    """
+    slots = ids.select(F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER)).alias("slot"))
+    marks = slots.groupBy(F.expr("slot div 64").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas()
+    bits = np.zeros(_FILTER // 64, np.int64)
+    bits[marks["place"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch.column(0).to_numpy()
+            yield batch.select([1, 2]).filter(pa.array((shared.value[slot // 64] >> slot % 64 & 1).astype(bool)))
+
+    return docs.select(F.pmod(F.xxhash64("id"), F.lit(_FILTER)).alias("slot"), "id", "text").mapInArrow(marked, "id long, text string")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set hashes whose sets reach the threshold, compared element by element.
 
@@ -116,7 +137,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     sides = pairs.select("a", "part", F.lit(1).alias("side"), F.col("b").alias("node")).union(pairs.select("a", "part", F.lit(0), "a").distinct())
     # Ids are looked up first, so that only texts to be compared move beyond the join with the documents.
     sides = store(sides.join(nodes.select("node", "doc_id"), "node"), "sets-to-compare")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = _among(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), sides)
     rows = sides.join(texts, F.col("doc_id").eqNullSafe(F.col("id"))).select("a", "part", "side", "node", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +195,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = [F.first(c).alias(c) for c in ("bits", "wide", "heads")]
     nodes = store(full.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), *first), "shingle-nodes")
     met = nodes.select(F.explode("heads").alias("element"), "node", "n_shingles").repartition("element")
-    shared = met.groupBy("element").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most").select("element")
+    # The sizes are above 0 anyway; with all columns read here too, the join below needs no second shuffle.
+    shared = met.groupBy("element").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.max("n_shingles").alias("size")).where("least <> most and size > 0").select("element")
     met = store(met.join(shared.hint("shuffle_hash"), "element"), "shingle-tiles")
     tiles = store(_tiles(met, percent), "shingle-tiles")
 

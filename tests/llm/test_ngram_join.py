@@ -35,3 +35,11 @@ def test_groups_match_all_pairs(spark):
             texts[rng.randrange(10**6)] = " ".join(copy)
     out = ngram_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in out.collect()} == brute_groups(texts)
+
+
+def test_only_texts_to_be_compared_are_moved(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(2000)] + [(None, None)], "id long, text string")
+    wanted = [None, *range(0, 2000, 50)]
+    found = ngram_join._among(docs, spark.createDataFrame([(i,) for i in wanted], "doc_id long")).collect()
+    assert {r.id for r in found} >= set(wanted) and len(found) < 60
+    assert all(r.text == (r.id if r.id is None else f"text {r.id}") for r in found)
