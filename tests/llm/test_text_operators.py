@@ -19,6 +19,7 @@ import pytest
 from spanaudit.llm import decontaminate, license_scan, line_dedup, ngram_join, packing, personal_data, quality, suffix_dedup, token_records
 from spanaudit.llm.words import word_hashes
 from spanaudit.llm.tokens import TextEncoder
+from spanaudit.session import checkpoint_root
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, rank int"
@@ -193,7 +194,7 @@ def test_features_are_the_same_whichever_words_are_common(spark, monkeypatch, co
 def test_scoring_stores_less_than_the_texts(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(f"{rng.randrange(10**5):x}" for _ in range(400))) for i in range(1500)]
-    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    folder = checkpoint_root(spark).removeprefix("file:")
     stored = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
     before = stored()
     quality.quality_scores(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([], "doc_id long, label int"))
