@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanaudit.llm.storage import store
+from spanaudit.llm.storage import store, text_batches
 from spanaudit.llm.tokens import text_encoder
 
 #: Pieces that one task of a repacking pass handles at most; more go to more tasks.
@@ -94,7 +94,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capaci
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    pieces = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema), "packed-pieces")
+    with text_batches(docs.sparkSession):
+        pieces = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema), "packed-pieces")
     for _ in range(repack_passes):
         pieces = _repack(pieces, capacity, open_sequences)
     return pieces

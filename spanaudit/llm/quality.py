@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, ByteType, DoubleType, LongType, StructField, StructType
 
-from spanaudit.llm.storage import store
+from spanaudit.llm.storage import store, text_batches
 from spanaudit.llm.words import SPACE, chunks, word_hashes, word_spans
 
 #: Length of word vectors, a power of two.
@@ -40,6 +40,8 @@ _SLICE = 1 << 10
 _BLOCK_BYTES = 4 << 20
 #: Words whose neighbours are added up at a time.
 _STRETCH = 1 << 18
+#: Bytes of text whose contexts surely add up to less than 2**31: a byte begins one word at most, which has eight entries.
+_SUM_BYTES = 1 << 27
 #: Vectors are stored as whole numbers of this scale.
 _SCALE = 127
 #: Labelled documents that the network is fitted on, at most; those with the smallest hash of their id are taken.
@@ -133,8 +135,8 @@ def _common_words(docs: DataFrame) -> np.ndarray:
             found = [np.unique(word_hashes(data, *word_spans(_KIND[data], offsets)[:2]), return_counts=True) for column in block for _, offsets, data in chunks(column)]
             words, place = np.unique(np.concatenate([words, *[f[0] for f in found]]), return_inverse=True)
             times = np.bincount(place, np.concatenate([times, *[f[1] for f in found]]), len(words)).astype(np.int64)
-            if len(words) > 8 * COMMON:
-                most = np.sort(np.argpartition(times, -4 * COMMON)[-4 * COMMON :])
+            if len(words) > 4 * COMMON:
+                most = np.sort(np.argpartition(times, -2 * COMMON)[-2 * COMMON :])
                 words, times = words[most], times[most]
         often = np.flatnonzero(times > 1)
         if len(often) > COMMON:
@@ -165,14 +167,25 @@ def _common_vectors(docs: DataFrame, common: Broadcast) -> np.ndarray:
     """The vectors of the common words, from all texts."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(common.value), DIMENSIONS), np.int64)
+        total, size = np.zeros((len(common.value), DIMENSIONS), np.int32), 0
         for block in _blocks(batches):
-            vocabulary, contexts, *_ = _count_words(block)
+            more = sum(column.nbytes for column in block)
+            if size and size + more > _SUM_BYTES:
+                yield from slices(total)
+                total[:], size = 0, 0
+            size += more
+            vocabulary, contexts = _count_words(block)[:2]
+            contexts = contexts.reshape(-1, DIMENSIONS)
             place = _find(common.value, vocabulary)
             known = np.flatnonzero(place < len(total))
-            total[place[known]] += contexts.reshape(-1, DIMENSIONS)[known]
+            for first in range(0, len(known), _SLICE):
+                part = known[first : first + _SLICE]
+                total[place[part]] += contexts[part]
+        yield from slices(total)
+
+    def slices(total: np.ndarray) -> Iterator[pa.RecordBatch]:
         for first in range(0, len(total), _SLICE):
-            part = total[first : first + _SLICE]
+            part = total[first : first + _SLICE].astype(np.int64)
             if part.any():
                 yield pa.RecordBatch.from_arrays([pa.array([first], pa.int64()), pa.array([_pack(part.reshape(1, -1) << 1 ^ part.reshape(1, -1) >> 63)[0].tobytes()], pa.binary())], ["first", "sums"])
 
@@ -390,7 +403,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, keep: Sequence[str] = ("d
     A column of docs named score is replaced.
     """
     keep = [c for c in keep if c != "score"]
-    described = store(document_features(docs, keep), "text-features")
+    with text_batches(docs.sparkSession):
+        described = store(document_features(docs, keep), "text-features")
     known = labels.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     learnt = described.select(F.col("row.doc_id").alias("doc_id"), "features").join(F.broadcast(known.select("doc_id", F.col("label").cast("long"))), "doc_id")
     learnt = learnt.orderBy(F.xxhash64("doc_id"), "doc_id", "label", "features").limit(rows).collect()

@@ -88,6 +88,21 @@ def test_token_ids_are_the_tokenizers_own():
         assert all(encoder.ids(t).tolist() == encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
 
 
+def test_texts_are_scored_in_short_batches(spark, docs, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, seen, describe = spark.conf.get(setting), [], quality.document_features
+
+    def features(*args):
+        seen.append(int(spark.conf.get(setting)))
+        return describe(*args)
+
+    monkeypatch.setattr(quality, "document_features", features)
+    scores = quality.quality_scores(docs, spark.createDataFrame([(20, 1), (30, 0)], "doc_id long, label int"))
+    assert scores.count() == docs.count()
+    assert seen == [2_000]
+    assert spark.conf.get(setting) == before
+
+
 def test_token_files_round_trip(docs, empty):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     encoder, start = TextEncoder(path), 0
