@@ -88,6 +88,14 @@ def test_token_ids_are_the_tokenizers_own():
         assert all(encoder.ids(t).tolist() == encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
 
 
+def test_words_that_differ_by_capitals_or_an_end_mark_are_encoded_once():
+    encoder = TextEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    texts = ["Harbour harbour. HARBOUR, harbour!\nharbour", "a\x01b \x01 c... d?! <|ENDOFTEXT|> Σ. A\u0301. It's. x_.", "<|endoftext|> Harbour."]
+    encoder.ids(texts[0])
+    assert set(encoder.known) == {"harbour", ".", ",", "!"}
+    assert all(encoder.ids(t).tolist() == encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
+
+
 def test_texts_are_scored_in_short_batches(spark, docs, monkeypatch):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before, seen, describe = spark.conf.get(setting), [], quality.document_features
